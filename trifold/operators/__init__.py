@@ -22,7 +22,7 @@ from trifold.operators.triangles import (
     edge_triangle_support,
     triangle_list,
     triangle_total,
-    triangles,
+    enumerate_triangles,
     triangles_by_min_vertex,
     triangles_per_vertex,
 )
@@ -44,7 +44,7 @@ __all__ = [
     "total_of_counts",
     "triangle_list",
     "triangle_total",
-    "triangles",
+    "enumerate_triangles",
     "triangles_by_min_vertex",
     "triangles_per_vertex",
     "vertex_degrees",

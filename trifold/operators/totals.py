@@ -1,15 +1,17 @@
-"""Merged counts, grand totals and the running total in id order.
-
-The running total is cumulative over all ids in ascending byte order, which a
-plain ``Window.orderBy`` would compute in a single task.  Here the ids are cut
-into ranges at sampled boundaries, each range is summed on its own, and the
-small table of range sums is turned into offsets and broadcast back.  Any
-boundaries give the exact answer; they only decide how evenly work spreads.
+"""Merged counts, grand totals and running aggregates in key order.
+
+A running total is cumulative over all keys in ascending order, which a
+plain ``Window.orderBy`` would compute in a single task.  Here the keys are
+cut into ranges at sampled boundaries, each range is scanned on its own, and
+the small table of per-range results is turned into offsets and broadcast
+back.  Any boundaries give the exact answer; they only decide how evenly the
+work spreads.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,9 +32,7 @@ def merge_vertex_counts(pairs: DataFrame, value: str = "triangles") -> DataFrame
 
 def total_of_counts(counts: DataFrame, value: str = "triangles") -> DataFrame:
     """``(total)``: the sum of all counts, 0 when there are none."""
-    return counts.agg(
-        F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("total")
-    )
+    return counts.agg(F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("total"))
 
 
 def order_by_vertex(df: DataFrame) -> DataFrame:
@@ -40,29 +40,33 @@ def order_by_vertex(df: DataFrame) -> DataFrame:
     return df.orderBy("id")
 
 
-def _utf8(s: str) -> bytes:
-    return s.encode("utf-8", "surrogatepass")
+def _order_key(v):
+    return v.encode("utf-8", "surrogatepass") if isinstance(v, str) else v
 
 
-def range_bounds(ids: DataFrame, rows: int, ranges: int) -> list[str]:
-    """At most ``ranges - 1`` sorted ids from a bounded sample of ``ids``."""
+def range_bounds(keys: DataFrame, rows: int, ranges: int) -> list:
+    """At most ``ranges - 1`` ascending boundaries from a bounded sample of ``keys``.
+
+    ``keys`` has one column; strings are ordered by their UTF-8 bytes, as
+    Spark orders them.
+    """
     if ranges <= 1 or rows == 0:
         return []
     wanted = SAMPLES_PER_RANGE * ranges
     fraction = min(1.0, 2.0 * wanted / rows)
-    sample = ids.sample(False, fraction, seed=17).limit(2 * wanted).collect()
-    picked = sorted({r[0] for r in sample}, key=_utf8)
-    if len(picked) < 2:
-        return []
-    bounds: list[str] = []
+    sample = keys.where(F.col(keys.columns[0]).isNotNull()).sample(False, fraction, seed=17)
+    picked = sorted({r[0] for r in sample.limit(2 * wanted).collect()}, key=_order_key)
+    bounds: list = []
     for i in range(1, ranges):
+        if len(picked) < 2:
+            break
         b = picked[i * len(picked) // ranges]
-        if not bounds or _utf8(b) > _utf8(bounds[-1]):
+        if not bounds or _order_key(b) > _order_key(bounds[-1]):
             bounds.append(b)
     return bounds
 
 
-def range_index(key: Column, bounds: list[str]) -> Column:
+def range_index(key: Column, bounds: list) -> Column:
     """Index of the range holding ``key``: range ``i`` is ``[bounds[i-1], bounds[i])``.
 
     A balanced tree of comparisons, ``log2(len(bounds))`` deep.
@@ -77,28 +81,51 @@ def range_index(key: Column, bounds: list[str]) -> Column:
     return pick(0, len(bounds))
 
 
-def running_total(counts: DataFrame, value: str = "triangles", out: str = "running_total") -> DataFrame:
-    """``(id, value, out)``: the inclusive running total of ``value`` in id order.
-
-    ``counts`` must hold each id once.  It is checkpointed first, so that the
-    count, the sample and the two passes below read stored rows instead of
-    recomputing whatever produced them.
+def running_aggregate(
+    df: DataFrame,
+    key: str,
+    value: str,
+    out: str,
+    agg: Callable[[Column], Column] = F.sum,
+    inclusive: bool = True,
+    checkpointed: bool = False,
+) -> DataFrame:
+    """Add ``out``: ``agg`` of ``value`` over all rows with a smaller ``key``.
+
+    ``inclusive`` also takes in the row itself.  ``agg`` is ``F.sum`` or
+    ``F.max``.  ``key`` must be unique.  The input is checkpointed first
+    (unless ``checkpointed``), so that the count, the sample and the passes
+    below read stored rows instead of recomputing whatever produced them.
     """
-    frozen = reliable_checkpoint(counts.select("id", F.col(value).cast("bigint").alias(value)))
+    frozen = df if checkpointed else reliable_checkpoint(df)
     rows = frozen.count()
     ranges = max(1, min(MAX_RANGES, math.ceil(rows / ROWS_PER_RANGE)))
-    bounds = range_bounds(frozen.select("id"), rows, ranges)
-    keyed = frozen.withColumn("_range", range_index(F.col("id"), bounds))
-    upto = Window.partitionBy("_range").orderBy("id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = keyed.withColumn("_local", F.sum(value).over(upto))
+    bounds = range_bounds(frozen.select(key), rows, ranges)
+    keyed = frozen.withColumn("_range", range_index(F.col(key), bounds))
+    last = Window.currentRow if inclusive else -1
+    within = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, last)
+    local = keyed.withColumn("_local", agg(F.col(value)).over(within))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         keyed.groupBy("_range")
-        .agg(F.sum(value).alias("_sum"))
-        .select("_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
-    )
-    return local.join(F.broadcast(offsets), "_range").select(
-        "id", value, (F.col("_local") + F.col("_offset")).cast("bigint").alias(out)
+        .agg(agg(F.col(value)).alias("_part"))
+        .select("_range", agg(F.col("_part")).over(before).alias("_offset"))
     )
+    joined = local.join(F.broadcast(offsets), "_range")
+    if agg is F.sum:
+        combined = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_offset"), F.lit(0))
+    else:
+        combined = F.greatest(F.col("_local"), F.col("_offset"))
+    return joined.select(*[c for c in df.columns], combined.alias(out))
+
+
+def running_total(
+    counts: DataFrame, value: str = "triangles", out: str = "running_total", checkpointed: bool = False
+) -> DataFrame:
+    """``(id, value, out)``: the inclusive running total of ``value`` in id order.
+
+    ``counts`` must hold each id once; the largest id carries the grand total.
+    """
+    base = counts.select("id", F.col(value).cast("bigint").alias(value))
+    totals = running_aggregate(base, "id", value, out, F.sum, True, checkpointed)
+    return totals.select("id", value, F.col(out).cast("bigint").alias(out))

@@ -56,7 +56,7 @@ def closing_sets(edges: DataFrame) -> DataFrame:
     return closed.where(F.size("common") > 0)
 
 
-def triangles(edges: DataFrame) -> DataFrame:
+def enumerate_triangles(edges: DataFrame) -> DataFrame:
     """``(u, v, w)``: every triangle once, corners in degree order."""
     return closing_sets(edges).select("u", "v", F.explode("common").alias("w"))
 
@@ -64,7 +64,7 @@ def triangles(edges: DataFrame) -> DataFrame:
 def triangle_list(edges: DataFrame) -> DataFrame:
     """``(a, b, c)``: every triangle once, with ``a < b < c`` by bytes."""
     corners = F.array_sort(F.array("u", "v", "w"))
-    return triangles(edges).select(
+    return enumerate_triangles(edges).select(
         corners[0].alias("a"), corners[1].alias("b"), corners[2].alias("c")
     )
 
