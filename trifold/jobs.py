@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trifold.operators import approx as A
 from trifold.operators import edges as E
 from trifold.operators import metrics as M
 from trifold.operators import quality as Q
@@ -21,7 +22,7 @@ from trifold.operators import totals as T
 from trifold.operators import triangles as TR
 from trifold.plans import chain
 from trifold.plans.report import triangle_report as _triangle_report
-from trifold.session import jobs_dir
+from trifold.session import jobs_dir, reliable_checkpoint
 from trifold.sources import adjacency as SA
 from trifold.sources import counts as SC
 from trifold.sources import edge_list as SE
@@ -38,6 +39,15 @@ def graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.distinct_edges(table(spark, tables_dir, "edge_pairs").select("src", "dst"))
 
 
+def frozen_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean edges, checkpointed for jobs that read them in several branches.
+
+    Without it each branch (degrees, orientation, anchors) would repeat the
+    scan and the de-duplicating shuffle of the whole raw table.
+    """
+    return reliable_checkpoint(graph(spark, tables_dir))
+
+
 def _published(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     v = publish(df, jobs_dir(spark, name))
     return spark.read.parquet(v.path)
@@ -69,7 +79,7 @@ def edge_pairs_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = table(spark, tables_dir, "edge_pairs").select("src", "dst")
-    return M.graph_profile(raw, E.distinct_edges(raw))
+    return M.graph_profile(raw, reliable_checkpoint(E.distinct_edges(raw)))
 
 
 # Graph structure.
@@ -91,7 +101,7 @@ def forward_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def linked_anchor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.linked_anchor_pairs(graph(spark, tables_dir))
+    return E.linked_anchor_pairs(frozen_graph(spark, tables_dir))
 
 
 def top_degree_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,51 +120,51 @@ def triangle_report_to_folder(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.triangle_total(graph(spark, tables_dir))
+    return TR.triangle_total(frozen_graph(spark, tables_dir))
 
 
 def triangles_by_min_vertex(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.triangles_by_min_vertex(graph(spark, tables_dir))
+    return TR.triangles_by_min_vertex(frozen_graph(spark, tables_dir))
 
 
 def common_forward_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.common_forward_neighbors(graph(spark, tables_dir))
+    return TR.common_forward_neighbors(frozen_graph(spark, tables_dir))
 
 
 def triangles_per_vertex(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.triangles_per_vertex(graph(spark, tables_dir))
+    return TR.triangles_per_vertex(frozen_graph(spark, tables_dir))
 
 
 def triangle_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.triangle_list(graph(spark, tables_dir))
+    return TR.triangle_list(frozen_graph(spark, tables_dir))
 
 
 def edge_triangle_support(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.edge_triangle_support(graph(spark, tables_dir))
+    return TR.edge_triangle_support(frozen_graph(spark, tables_dir))
 
 
 def local_clustering_coefficient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.local_clustering_coefficient(graph(spark, tables_dir))
+    return M.local_clustering_coefficient(frozen_graph(spark, tables_dir))
 
 
 def global_clustering_coefficient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.global_clustering_coefficient(graph(spark, tables_dir))
+    return M.global_clustering_coefficient(frozen_graph(spark, tables_dir))
 
 
 def average_clustering_coefficient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.average_clustering_coefficient(graph(spark, tables_dir))
+    return M.average_clustering_coefficient(frozen_graph(spark, tables_dir))
 
 
 def clustering_by_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.clustering_by_degree(graph(spark, tables_dir))
+    return M.clustering_by_degree(frozen_graph(spark, tables_dir))
 
 
 def top_triangle_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.top_triangle_vertices(graph(spark, tables_dir), 100)
+    return M.top_triangle_vertices(frozen_graph(spark, tables_dir), 100)
 
 
 def triangle_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.triangle_participation(graph(spark, tables_dir))
+    return M.triangle_participation(frozen_graph(spark, tables_dir))
 
 
 # Edge-list text.
@@ -179,7 +189,7 @@ def edge_lines_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = SE.read_edge_list(table(spark, tables_dir, "edge_lines"))
-    return TR.triangle_total(E.distinct_edges(raw))
+    return TR.triangle_total(reliable_checkpoint(E.distinct_edges(raw)))
 
 
 def build_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,7 +222,7 @@ def adjacency_to_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def adjacency_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.triangle_total(SA.adjacency_edges(table(spark, tables_dir, "adjacency_lines")))
+    return TR.triangle_total(reliable_checkpoint(SA.adjacency_edges(table(spark, tables_dir, "adjacency_lines"))))
 
 
 def count_from_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,3 +263,17 @@ def running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 def accumulate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = table(spark, tables_dir, "count_lines")
     return chain.accumulate_counts(lines, jobs_dir(spark, "accumulate_counts"))
+
+
+# Estimates.
+
+def approx_graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_graph_size(table(spark, tables_dir, "edge_pairs"))
+
+
+def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_degree_quantiles(graph(spark, tables_dir))
+
+
+def approx_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_triangle_total(frozen_graph(spark, tables_dir))

@@ -57,7 +57,8 @@ def _adjacency_lines(lines: DataFrame) -> DataFrame:
 
 
 def _count_lines(adjacency_lines: DataFrame) -> DataFrame:
-    return vertex_count_text(triangles_by_min_vertex(adjacency_edges(adjacency_lines)))
+    edges = reliable_checkpoint(adjacency_edges(adjacency_lines))
+    return vertex_count_text(triangles_by_min_vertex(edges))
 
 
 def _report_lines(count_lines: DataFrame) -> DataFrame:

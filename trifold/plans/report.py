@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from trifold.operators.edges import distinct_edges
 from trifold.operators.totals import running_total
 from trifold.operators.triangles import triangles_by_min_vertex
+from trifold.session import reliable_checkpoint
 
 # Reference answer for a table `edge_pairs(src, dst)`, by a plain three-way
 # join that shares no algorithm with the degree-ordered search.
@@ -30,7 +31,8 @@ def triangle_report(raw: DataFrame, src: str = "src", dst: str = "dst") -> DataF
     Direction, repeats, loops and null ends are ignored.  One row per anchor
     (a vertex with a larger neighbour); ``triangles`` are those whose smallest
     id is the anchor, and ``running_total`` adds them up in id order, so the
-    largest id carries the total of the graph.
+    largest id carries the total of the graph.  The clean edges are
+    checkpointed once, because degrees, orientation and anchors all read them.
     """
-    edges = distinct_edges(raw, src, dst)
+    edges = reliable_checkpoint(distinct_edges(raw, src, dst))
     return running_total(triangles_by_min_vertex(edges))
