@@ -21,12 +21,14 @@ from trifold.operators import quality as Q
 from trifold.operators import totals as T
 from trifold.operators import triangles as TR
 from trifold.plans import chain
+from trifold.plans import incremental as INC
 from trifold.plans.report import triangle_report as _triangle_report
 from trifold.session import jobs_dir, reliable_checkpoint
 from trifold.sources import adjacency as SA
 from trifold.sources import counts as SC
 from trifold.sources import edge_list as SE
 from trifold.sources.store import publish
+from trifold.streaming import jobs as ST
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -116,7 +118,7 @@ def triangle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def triangle_report_to_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = table(spark, tables_dir, "edge_pairs").select("src", "dst")
-    return chain.triangle_report_to_folder(raw, jobs_dir(spark, "triangle_report_to_folder"))
+    return chain.triangle_report_to_folder(raw, jobs_dir(spark, "triangle_report_to_folder", tables_dir))
 
 
 def triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,18 +195,18 @@ def text_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return chain.build_adjacency(table(spark, tables_dir, "edge_lines"), jobs_dir(spark, "build_adjacency"))
+    return chain.build_adjacency(table(spark, tables_dir, "edge_lines"), jobs_dir(spark, "build_adjacency", tables_dir))
 
 
 def text_triangle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = table(spark, tables_dir, "edge_lines")
-    return chain.text_triangle_report(lines, jobs_dir(spark, "text_triangle_report"))
+    return chain.text_triangle_report(lines, jobs_dir(spark, "text_triangle_report", tables_dir))
 
 
 def rerun_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text chain in resume mode: finished stages of an earlier run are reused."""
     lines = table(spark, tables_dir, "edge_lines")
-    return chain.text_triangle_report(lines, jobs_dir(spark, "rerun_after_stop"), resume=True)
+    return chain.text_triangle_report(lines, jobs_dir(spark, "rerun_after_stop", tables_dir), resume=True)
 
 
 # Adjacency text.
@@ -227,12 +229,12 @@ def adjacency_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_from_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = table(spark, tables_dir, "adjacency_lines")
-    return chain.count_from_adjacency(lines, jobs_dir(spark, "count_from_adjacency"))
+    return chain.count_from_adjacency(lines, jobs_dir(spark, "count_from_adjacency", tables_dir))
 
 
 def normalize_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = table(spark, tables_dir, "adjacency_lines")
-    return chain.normalize_adjacency(lines, jobs_dir(spark, "normalize_adjacency"))
+    return chain.normalize_adjacency(lines, jobs_dir(spark, "normalize_adjacency", tables_dir))
 
 
 # Count text.
@@ -262,7 +264,7 @@ def running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accumulate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = table(spark, tables_dir, "count_lines")
-    return chain.accumulate_counts(lines, jobs_dir(spark, "accumulate_counts"))
+    return chain.accumulate_counts(lines, jobs_dir(spark, "accumulate_counts", tables_dir))
 
 
 # Estimates.
@@ -277,3 +279,52 @@ def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_triangle_total(frozen_graph(spark, tables_dir))
+
+
+# Growth over time.
+
+def merge_edge_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edge history built from rows before 2026-06-15 00:00 UTC, then the rest merged in."""
+    raw = table(spark, tables_dir, "edge_pairs")
+    return INC.merge_edge_batch(raw, "2026-06-15 00:00:00+00:00", jobs_dir(spark, "merge_edge_batch", tables_dir))
+
+
+def incremental_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = table(spark, tables_dir, "edge_pairs")
+    return INC.incremental_triangle_total(raw, jobs_dir(spark, "incremental_triangle_total", tables_dir))
+
+
+# Streams.  The Parquet table is read as a file stream.
+
+def edge_pairs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (spark.readStream.schema(ST.EDGE_PAIRS_SCHEMA)
+            .option("pathGlobFilter", "edge_pairs.parquet").parquet(tables_dir))
+
+
+def count_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (spark.readStream.schema(ST.LINES_SCHEMA)
+            .option("pathGlobFilter", "count_lines.parquet").parquet(tables_dir))
+
+
+def streaming_edge_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    home = jobs_dir(spark, "streaming_edge_dedupe", tables_dir)
+    return ST.edge_dedupe_stream(edge_pairs_stream(spark, tables_dir), f"{home}/table", f"{home}/checkpoint")
+
+
+def streaming_triangle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    home = jobs_dir(spark, "streaming_triangle_report", tables_dir)
+    return ST.triangle_report_stream(
+        edge_pairs_stream(spark, tables_dir), f"{home}/state", f"{home}/checkpoint", f"{home}/report"
+    )
+
+
+def streaming_accumulate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    home = jobs_dir(spark, "streaming_accumulate_counts", tables_dir)
+    return ST.accumulate_counts_stream(
+        count_lines_stream(spark, tables_dir), f"{home}/state", f"{home}/checkpoint", f"{home}/report"
+    )
+
+
+def triangles_closed_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    home = jobs_dir(spark, "triangles_closed_per_hour", tables_dir)
+    return ST.closed_per_hour_stream(edge_pairs_stream(spark, tables_dir), f"{home}/state", f"{home}/checkpoint")

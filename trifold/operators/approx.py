@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trifold.operators.edges import drop_self_loops, vertex_degrees
+from trifold.operators.triangles import probe_closures
 from trifold.operators.metrics import scalars
 from trifold.session import reliable_checkpoint
 
@@ -64,31 +65,11 @@ def _unit_hash(*cols: str, seed: int) -> F.Column:
 def sampled_edge_support(edges: DataFrame, fraction: float, seed: int = 7) -> DataFrame:
     """``(lo, hi, support)`` for a Bernoulli sample of edges with rate ``fraction``.
 
-    ``support`` is the exact number of common neighbours.  It is found from
-    the end of lower degree: its neighbours are probed against the edge
-    table with an equi-join, so a hub is never expanded and the work is the
-    sum of the smaller degrees over the sample.
+    ``support`` is the exact number of common neighbours of the two ends,
+    found by :func:`probe_closures` from the end of lower degree.
     """
     sample = edges.where(_unit_hash("lo", "hi", seed=seed) < fraction)
-    degrees = vertex_degrees(edges)
-    ranked = (
-        sample.join(degrees.select(F.col("id").alias("lo"), F.col("degree").alias("_dlo")), "lo")
-        .join(degrees.select(F.col("id").alias("hi"), F.col("degree").alias("_dhi")), "hi")
-    )
-    low_first = F.col("_dlo") <= F.col("_dhi")
-    pivots = ranked.select(
-        "lo", "hi",
-        F.when(low_first, F.col("lo")).otherwise(F.col("hi")).alias("x"),
-        F.when(low_first, F.col("hi")).otherwise(F.col("lo")).alias("y"),
-    )
-    around = edges.select(F.col("lo").alias("x"), F.col("hi").alias("w")).unionByName(
-        edges.select(F.col("hi").alias("x"), F.col("lo").alias("w"))
-    )
-    probes = pivots.join(around, "x").where(F.col("w") != F.col("y")).select(
-        "lo", "hi", F.least("y", "w").alias("_a"), F.greatest("y", "w").alias("_b")
-    )
-    present = edges.select(F.col("lo").alias("_a"), F.col("hi").alias("_b"))
-    closed = probes.join(present, ["_a", "_b"], "left_semi")
+    closed = probe_closures(sample, edges)
     return closed.groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("support"))
 
 

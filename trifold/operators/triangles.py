@@ -158,3 +158,45 @@ def common_forward_neighbors(edges: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("common")
     )
     return _with_zeros(linked_anchor_pairs(edges), shared, ["lo", "hi"], "common")
+
+
+def probe_closures(probes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(lo, hi, w)``: for each probe edge ``{lo, hi}``, every common neighbour ``w`` in ``edges``.
+
+    Only the probes' end of lower degree is expanded and each candidate is
+    checked against ``edges`` with an equi-join, so the work is the sum of
+    the smaller end degrees over the probes and a hub is never expanded for
+    an edge to a low-degree vertex.  ``probes`` need not be part of ``edges``.
+    """
+    degrees = vertex_degrees(edges)
+    ranked = (
+        probes.select("lo", "hi")
+        .join(degrees.select(F.col("id").alias("lo"), F.col("degree").alias("_dlo")), "lo", "left")
+        .join(degrees.select(F.col("id").alias("hi"), F.col("degree").alias("_dhi")), "hi", "left")
+    )
+    low_first = F.coalesce(F.col("_dlo"), F.lit(0)) <= F.coalesce(F.col("_dhi"), F.lit(0))
+    pivots = ranked.select(
+        "lo", "hi",
+        F.when(low_first, F.col("lo")).otherwise(F.col("hi")).alias("_x"),
+        F.when(low_first, F.col("hi")).otherwise(F.col("lo")).alias("_y"),
+    )
+    around = edges.select(F.col("lo").alias("_x"), F.col("hi").alias("w")).unionByName(
+        edges.select(F.col("hi").alias("_x"), F.col("lo").alias("w"))
+    )
+    candidates = pivots.join(around, "_x").where(F.col("w") != F.col("_y")).select(
+        "lo", "hi", "w", F.least("_y", "w").alias("_a"), F.greatest("_y", "w").alias("_b")
+    )
+    present = edges.select(F.col("lo").alias("_a"), F.col("hi").alias("_b"))
+    return candidates.join(present, ["_a", "_b"], "left_semi").select("lo", "hi", "w")
+
+
+def sorted_corners(lo: str, hi: str, w: str) -> list[Column]:
+    """``a < b < c`` columns of the triangle ``{lo, hi, w}``, where ``lo < hi``."""
+    return [
+        F.least(F.col(lo), F.col(w)).alias("a"),
+        F.when(F.col(w) < F.col(lo), F.col(lo))
+        .when(F.col(w) < F.col(hi), F.col(w))
+        .otherwise(F.col(hi))
+        .alias("b"),
+        F.greatest(F.col(hi), F.col(w)).alias("c"),
+    ]

@@ -9,6 +9,7 @@ without configuration; a cluster session without it is an error.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,14 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
-def jobs_dir(spark: SparkSession, name: str) -> str:
-    """Folder in the shared folder where the job ``name`` publishes its outputs."""
-    return f"{shared_dir(spark)}/trifold-jobs/{name}"
+def jobs_dir(spark: SparkSession, name: str, source: str = "") -> str:
+    """Folder in the shared folder where the job ``name`` keeps its outputs.
+
+    Runs over different ``source`` folders get different folders, so that
+    resumable and streaming jobs never mix the progress of two inputs.
+    """
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/trifold-jobs/{name}/{tag}"
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
