@@ -20,6 +20,7 @@ from trifold.operators import metrics as M
 from trifold.operators import quality as Q
 from trifold.operators import totals as T
 from trifold.operators import triangles as TR
+from trifold.operators import truss as TS
 from trifold.plans import chain
 from trifold.plans import incremental as INC
 from trifold.plans.report import triangle_report as _triangle_report
@@ -328,3 +329,13 @@ def streaming_accumulate_counts(spark: SparkSession, tables_dir: str) -> DataFra
 def triangles_closed_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     home = jobs_dir(spark, "triangles_closed_per_hour", tables_dir)
     return ST.closed_per_hour_stream(edge_pairs_stream(spark, tables_dir), f"{home}/state", f"{home}/checkpoint")
+
+
+# Truss decomposition.
+
+def truss_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.truss_decomposition(frozen_graph(spark, tables_dir))
+
+
+def max_truss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.max_truss(TS.truss_decomposition(frozen_graph(spark, tables_dir)))
