@@ -21,33 +21,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trifold.operators.edges import anchor_vertices, linked_anchor_pairs, vertex_degrees
+from trifold.session import reliable_checkpoint
 
 
-def degree_oriented_lists(edges: DataFrame) -> DataFrame:
-    """``(u, out)``: each vertex's neighbours of higher (degree, id) rank.
+# A degree table with at most this many vertices is broadcast to the edges;
+# a larger one is joined with a shuffle.  About 100 bytes per vertex.
+BROADCAST_VERTICES = 1_000_000
+
 
-    The degree table joins both ends of every edge; adaptive execution
-    broadcasts it when its measured size is small and falls back to a
-    shuffle join otherwise.
+def ranked_edges(edges: DataFrame) -> DataFrame:
+    """``(lo, hi, _dlo, _dhi)``: every edge with the degrees of both ends.
+
+    The degree table is written once and read by both joins.  It is
+    broadcast only when its row count, known from the written table, is at
+    most ``BROADCAST_VERTICES``; otherwise both are shuffle joins.  The edge
+    table is never the broadcast side.
     """
-    degrees = vertex_degrees(edges)
+    degrees = reliable_checkpoint(vertex_degrees(edges))
+    if degrees.count() <= BROADCAST_VERTICES:
+        degrees = F.broadcast(degrees)
     lo_deg = degrees.select(F.col("id").alias("lo"), F.col("degree").alias("_dlo"))
     hi_deg = degrees.select(F.col("id").alias("hi"), F.col("degree").alias("_dhi"))
-    ranked = edges.join(lo_deg, "lo").join(hi_deg, "hi")
+    return edges.join(lo_deg, "lo").join(hi_deg, "hi")
+
+
+def degree_oriented_lists(edges: DataFrame) -> DataFrame:
+    """``(u, out)``: each vertex's neighbours of higher (degree, id) rank."""
+    ranked = ranked_edges(edges)
     forward = F.col("_dlo") <= F.col("_dhi")
     oriented = ranked.select(
         F.when(forward, F.col("lo")).otherwise(F.col("hi")).alias("u"),
         F.when(forward, F.col("hi")).otherwise(F.col("lo")).alias("v"),
     )
-    return oriented.groupBy("u").agg(F.collect_list("v").alias("out"))
+    # The lists are small but every list is expanded once per member next;
+    # a fixed partition count keeps adaptive execution from folding that
+    # expansion into a handful of tasks.
+    spread = int(oriented.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return oriented.repartition(spread, "u").groupBy("u").agg(F.collect_list("v").alias("out"))
 
 
 def closing_sets(edges: DataFrame) -> DataFrame:
     """``(u, v, common)`` for every oriented edge whose ends share out-neighbours.
 
     Each triangle appears in exactly one row, as one member of ``common``.
+    The lists are written once to the shared folder: both sides of the join
+    read them, and otherwise each side would recompute the degrees, the two
+    degree joins and the list aggregate.
     """
-    lists = degree_oriented_lists(edges)
+    lists = reliable_checkpoint(degree_oriented_lists(edges))
     probes = lists.select("u", F.col("out").alias("out_u"), F.explode("out").alias("v"))
     targets = lists.select(F.col("u").alias("v"), F.col("out").alias("out_v"))
     closed = probes.join(targets, "v").select(
@@ -87,17 +108,18 @@ def min_vertex_counts(edges: DataFrame) -> DataFrame:
 
     For a row ``(u, v, common)`` with ``m = least(u, v)``, the corners in
     ``common`` above ``m`` leave the triangle to ``m``; a corner below ``m``
-    takes it.  Only the latter need one row each.
+    takes it.  One generator pass emits ``m`` once with its share and each
+    lower corner with 1, so the closing join runs once.
     """
     rows = closing_sets(edges)
     low = F.least("u", "v")
-    own = rows.select(
-        low.alias("id"), F.size(F.filter("common", lambda w: w > low)).cast("bigint").alias("n")
-    )
-    taken = rows.select(
-        F.explode(F.filter("common", lambda w: w < low)).alias("id"), F.lit(1).cast("bigint").alias("n")
+    credits = F.concat(
+        F.array(F.struct(low.alias("id"), F.size(F.filter("common", lambda w: w > low)).cast("bigint").alias("n"))),
+        F.transform(F.filter("common", lambda w: w < low),
+                    lambda w: F.struct(w.alias("id"), F.lit(1).cast("bigint").alias("n"))),
     )
-    return own.unionByName(taken).groupBy("id").agg(F.sum("n").alias("triangles"))
+    flat = rows.select(F.explode(credits).alias("c")).select("c.id", "c.n")
+    return flat.groupBy("id").agg(F.sum("n").alias("triangles"))
 
 
 def triangles_by_min_vertex(edges: DataFrame) -> DataFrame:
@@ -106,15 +128,19 @@ def triangles_by_min_vertex(edges: DataFrame) -> DataFrame:
 
 
 def touching_counts(edges: DataFrame) -> DataFrame:
-    """``(id, triangles)`` for vertices on at least one triangle."""
+    """``(id, triangles)`` for vertices on at least one triangle.
+
+    Each closing row credits its two ends with ``|common|`` and every member
+    of ``common`` with 1, in one generator pass.
+    """
     rows = closing_sets(edges)
     size = F.size("common").cast("bigint")
-    ends = rows.select(
-        F.explode(F.array(F.struct(F.col("u").alias("id"), size.alias("n")),
-                          F.struct(F.col("v").alias("id"), size.alias("n")))).alias("e")
-    ).select("e.id", "e.n")
-    thirds = rows.select(F.explode("common").alias("id"), F.lit(1).cast("bigint").alias("n"))
-    return ends.unionByName(thirds).groupBy("id").agg(F.sum("n").alias("triangles"))
+    credits = F.concat(
+        F.array(F.struct(F.col("u").alias("id"), size.alias("n")), F.struct(F.col("v").alias("id"), size.alias("n"))),
+        F.transform("common", lambda w: F.struct(w.alias("id"), F.lit(1).cast("bigint").alias("n"))),
+    )
+    flat = rows.select(F.explode(credits).alias("c")).select("c.id", "c.n")
+    return flat.groupBy("id").agg(F.sum("n").alias("triangles"))
 
 
 def triangles_per_vertex(edges: DataFrame) -> DataFrame:
@@ -128,17 +154,20 @@ def _edge(a: Column, b: Column) -> Column:
 
 
 def edge_support_counts(edges: DataFrame) -> DataFrame:
-    """``(lo, hi, triangles)`` for edges on at least one triangle."""
+    """``(lo, hi, triangles)`` for edges on at least one triangle.
+
+    Each closing row credits its own edge with ``|common|`` and, for every
+    third corner ``w``, the edges ``{u, w}`` and ``{v, w}`` with 1.
+    """
     rows = closing_sets(edges)
-    closing = rows.select(
-        _edge(F.col("u"), F.col("v")).alias("e"), F.size("common").cast("bigint").alias("n")
-    )
-    sides = rows.select("u", "v", F.explode("common").alias("w")).select(
-        F.explode(F.array(_edge(F.col("u"), F.col("w")), _edge(F.col("v"), F.col("w")))).alias("e"),
-        F.lit(1).cast("bigint").alias("n"),
+    one = F.lit(1).cast("bigint")
+    credits = F.concat(
+        F.array(F.struct(_edge(F.col("u"), F.col("v")).alias("e"), F.size("common").cast("bigint").alias("n"))),
+        F.transform("common", lambda w: F.struct(_edge(F.col("u"), w).alias("e"), one.alias("n"))),
+        F.transform("common", lambda w: F.struct(_edge(F.col("v"), w).alias("e"), one.alias("n"))),
     )
-    both = closing.unionByName(sides).select("e.lo", "e.hi", "n")
-    return both.groupBy("lo", "hi").agg(F.sum("n").alias("triangles"))
+    flat = rows.select(F.explode(credits).alias("c")).select("c.e.lo", "c.e.hi", "c.n")
+    return flat.groupBy("lo", "hi").agg(F.sum("n").alias("triangles"))
 
 
 def edge_triangle_support(edges: DataFrame) -> DataFrame:
@@ -168,7 +197,9 @@ def probe_closures(probes: DataFrame, edges: DataFrame) -> DataFrame:
     the smaller end degrees over the probes and a hub is never expanded for
     an edge to a low-degree vertex.  ``probes`` need not be part of ``edges``.
     """
-    degrees = vertex_degrees(edges)
+    degrees = reliable_checkpoint(vertex_degrees(edges))
+    if degrees.count() <= BROADCAST_VERTICES:
+        degrees = F.broadcast(degrees)
     ranked = (
         probes.select("lo", "hi")
         .join(degrees.select(F.col("id").alias("lo"), F.col("degree").alias("_dlo")), "lo", "left")

@@ -1,7 +1,7 @@
 """Shared folders and reliable checkpoints.
 
-Jobs cut long lineages with ``DataFrame.checkpoint()`` and publish their text
-outputs under the shared folder a cluster names in ``spark.checkpoint.dir``.
+Jobs cut long lineages by writing tables to, and publish their outputs under,
+the shared folder a cluster names in ``spark.checkpoint.dir``.
 The setting is read from the session.  Only a local-mode session without the
 setting gets a private temporary folder, so that tests and notebooks run
 without configuration; a cluster session without it is an error.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,10 +48,15 @@ def jobs_dir(spark: SparkSession, name: str, source: str = "") -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
-    A reliable checkpoint survives the loss of the executors that computed it,
-    unlike a cached or locally checkpointed copy.
+    The result has no lineage beyond the written files, so it survives the
+    loss of the executors that computed it, unlike a cached or locally
+    checkpointed copy.  Writing a table computes ``df`` once; an eager
+    ``DataFrame.checkpoint()`` without a cached copy computes it twice.
+    Later reads are columnar, so jobs that need few columns read few.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/checkpoints/table-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
