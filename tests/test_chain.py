@@ -61,3 +61,21 @@ def test_report_to_folder(spark, scratch):
     assert adj.where(F.col("id") == "1").collect()[0]["neighbors"] == ["2", "3", "4"]
     counts = spark.read.parquet(latest(spark, os.path.join(scratch, "counts")).path)
     assert sorted_rows(counts) == [(r[0], r[1]) for r in got]
+
+
+def test_jobs_by_path(spark, scratch):
+    edges = os.path.join(scratch, "edges")
+    os.makedirs(edges)
+    with open(os.path.join(edges, "part-0"), "w") as f:
+        f.write(EDGES)
+    adj = chain.build_adjacency_files(spark, edges, os.path.join(scratch, "adj"))
+    counts = chain.count_from_adjacency_files(spark, latest(spark, os.path.join(scratch, "adj")).path,
+                                              os.path.join(scratch, "counts"))
+    report = chain.accumulate_counts_files(spark, latest(spark, os.path.join(scratch, "counts")).path,
+                                           os.path.join(scratch, "report"))
+    direct = sorted_rows(triangle_report(raw_from_text(spark, EDGES)))
+    assert sorted_rows(report) == [(r[0], r[2]) for r in direct]
+    assert sorted_rows(counts) == [(r[0], r[1]) for r in direct]
+    assert adj.count() == len(direct)
+    folder = sorted_rows(triangle_report(raw_from_text(spark, EDGES), out_dir=os.path.join(scratch, "folder")))
+    assert folder == direct

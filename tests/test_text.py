@@ -123,3 +123,21 @@ def test_count_and_report_text(spark, scratch):
     files = sorted(p for p in os.listdir(report.path.replace("file:", "")) if p.startswith("part-"))
     text = "".join(open(os.path.join(report.path.replace("file:", ""), p)).read() for p in files)
     assert text == "a\t1\nb\t3\nc\t3\n"
+
+
+def test_file_readers_and_writers_round_trip(spark, scratch):
+    from trifold.sources import files
+
+    adj = spark.createDataFrame([("a", ["c", "b"]), ("b", ["c"])], "id STRING, neighbors ARRAY<STRING>")
+    v = files.write_adjacency(adj, os.path.join(scratch, "adj"))
+    assert sorted_rows(files.read_adjacency_files(spark, v.path)) == [("a", ["b", "c"]), ("b", ["c"])]
+    counts = spark.createDataFrame([("a", 1), ("b", 0), ("c", 5)], "id STRING, triangles BIGINT")
+    v = files.write_vertex_counts(counts, os.path.join(scratch, "counts"), shards=3)
+    assert sorted_rows(files.read_vertex_count_files(spark, v.path)) == [("a", 1), ("b", 0), ("c", 5)]
+    v = files.write_running_totals(running_total(counts), os.path.join(scratch, "totals"))
+    assert sorted_rows(files.read_vertex_count_files(spark, v.path)) == [("a", 1), ("b", 1), ("c", 6)]
+    edges_dir = os.path.join(scratch, "edges")
+    os.makedirs(edges_dir)
+    with open(os.path.join(edges_dir, "part-0"), "w") as f:
+        f.write("1 2 2 3\n\n3\t1\n")
+    assert sorted_rows(files.read_edge_list_files(spark, edges_dir)) == [("1", "2"), ("2", "3"), ("3", "1")]

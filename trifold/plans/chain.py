@@ -150,3 +150,23 @@ def normalize_adjacency(adjacency_lines: DataFrame, out_dir: str) -> DataFrame:
     adjacency = forward_adjacency(adjacency_edges(adjacency_lines))
     v = publish_text(adjacency_text(adjacency), out_dir)
     return read_published_adjacency(spark, v.path)
+
+
+def build_adjacency_files(spark: SparkSession, in_path: str, out_path: str, resume: bool = False) -> DataFrame:
+    """The first job by path: edge-list text at ``in_path`` to adjacency text at ``out_path``."""
+    return build_adjacency(read_text_lines(spark, in_path), out_path, resume)
+
+
+def count_from_adjacency_files(spark: SparkSession, in_path: str, out_path: str, resume: bool = False) -> DataFrame:
+    """The second job by path: adjacency text (every part file) to count shards."""
+    return count_from_adjacency(read_text_lines(spark, in_path), out_path, resume)
+
+
+def accumulate_counts_files(spark: SparkSession, in_path: str, out_path: str, resume: bool = False) -> DataFrame:
+    """The third job by path: count shards of any runs to the running-total report."""
+    return accumulate_counts(read_text_lines(spark, in_path), out_path, resume)
+
+
+def text_triangle_report_files(spark: SparkSession, in_path: str, work_dir: str, resume: bool = False) -> DataFrame:
+    """All three jobs by path, with text outputs under ``work_dir``."""
+    return text_triangle_report(read_text_lines(spark, in_path), work_dir, resume)

@@ -25,7 +25,9 @@ FROM counts
 """
 
 
-def triangle_report(raw: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+def triangle_report(
+    raw: DataFrame, src: str = "src", dst: str = "dst", out_dir: str | None = None
+) -> DataFrame:
     """``(id, triangles, running_total)`` for a table of raw directed edges.
 
     Direction, repeats, loops and null ends are ignored.  One row per anchor
@@ -33,6 +35,12 @@ def triangle_report(raw: DataFrame, src: str = "src", dst: str = "dst") -> DataF
     id is the anchor, and ``running_total`` adds them up in id order, so the
     largest id carries the total of the graph.  The clean edges are
     checkpointed once, because degrees, orientation and anchors all read them.
+    With ``out_dir``, adjacency, counts and running totals are also written
+    there (see :func:`trifold.plans.chain.triangle_report_to_folder`).
     """
+    if out_dir is not None:
+        from trifold.plans.chain import triangle_report_to_folder
+
+        return triangle_report_to_folder(raw, out_dir, src, dst)
     edges = reliable_checkpoint(distinct_edges(raw, src, dst))
     return running_total(triangles_by_min_vertex(edges))
