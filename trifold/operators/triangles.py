@@ -8,8 +8,11 @@ Schank and Wagner 2005).  A triangle ``x < y < z`` in that order is found
 exactly once, on the edge ``x -> y``, as the member ``z`` of
 ``out(x) ∩ out(y)``.
 
-The rows of :func:`closing_sets` carry ``(u, v, common)`` with ``common`` the
-third corners closed by edge ``u -> v``.  Every report is an aggregate over
+Vertices are first numbered densely in id byte order, so the lists, the
+large join and the set intersections work on longs while every comparison
+still follows id order.  The rows of :func:`closing_sets` carry
+``(u, v, common)`` with ``common`` the third corners closed by edge
+``u -> v``.  Every report is an aggregate over
 those rows, so triangles are counted without first materialising one row per
 triangle where that is avoidable.  Meanings that depend on id order, such as
 crediting a triangle to its smallest id, are restored in the aggregates.
@@ -17,41 +20,90 @@ crediting a triangle to its smallest id, are restored in the aggregates.
 
 from __future__ import annotations
 
+from collections import OrderedDict
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trifold.operators.edges import anchor_vertices, linked_anchor_pairs, vertex_degrees
+from trifold.operators.totals import running_aggregate
 from trifold.session import reliable_checkpoint
 
 
-# A degree table with at most this many vertices is broadcast to the edges;
-# a larger one is joined with a shuffle.  About 100 bytes per vertex.
+# A vertex table with at most this many rows is broadcast to the edges; a
+# larger one is joined with a shuffle.  About 100 bytes per vertex.
 BROADCAST_VERTICES = 1_000_000
 
 
-def ranked_edges(edges: DataFrame) -> DataFrame:
-    """``(lo, hi, _dlo, _dhi)``: every edge with the degrees of both ends.
+@dataclass
+class NumberedGraph:
+    """A clean graph with vertices numbered densely in id byte order.
 
-    The degree table is written once and read by both joins.  It is
-    broadcast only when its row count, known from the written table, is at
-    most ``BROADCAST_VERTICES``; otherwise both are shuffle joins.  The edge
-    table is never the broadcast side.
+    ``vertices`` is ``(id, vid, degree)``; ``edges`` is ``(lo, hi, a, b, da, db)``
+    with ``a < b`` the numbers of ``lo < hi`` and ``da``, ``db`` their degrees.
+    Numbers keep the order of ids, so comparisons of numbers are comparisons
+    of ids, while lists, joins and set operations work on 8-byte longs.
     """
-    degrees = reliable_checkpoint(vertex_degrees(edges))
-    if degrees.count() <= BROADCAST_VERTICES:
-        degrees = F.broadcast(degrees)
-    lo_deg = degrees.select(F.col("id").alias("lo"), F.col("degree").alias("_dlo"))
-    hi_deg = degrees.select(F.col("id").alias("hi"), F.col("degree").alias("_dhi"))
-    return edges.join(lo_deg, "lo").join(hi_deg, "hi")
-
-
-def degree_oriented_lists(edges: DataFrame) -> DataFrame:
-    """``(u, out)``: each vertex's neighbours of higher (degree, id) rank."""
-    ranked = ranked_edges(edges)
-    forward = F.col("_dlo") <= F.col("_dhi")
-    oriented = ranked.select(
-        F.when(forward, F.col("lo")).otherwise(F.col("hi")).alias("u"),
-        F.when(forward, F.col("hi")).otherwise(F.col("lo")).alias("v"),
+
+    vertices: DataFrame
+    edges: DataFrame
+    broadcastable: bool
+    lists: DataFrame | None = None
+
+    def vertex_side(self) -> DataFrame:
+        return F.broadcast(self.vertices) if self.broadcastable else self.vertices
+
+    def ids_of(self, df: DataFrame, vid: str, as_name: str) -> DataFrame:
+        """Replace the number column ``vid`` of ``df`` with the id column ``as_name``."""
+        names = self.vertex_side().select(F.col("vid").alias(vid), F.col("id").alias(as_name))
+        return df.join(names, vid).drop(vid)
+
+
+# Numbered graphs of the most recent edge DataFrames, so that several
+# measures of one graph number it and build its lists once.  Keyed by the
+# DataFrame object itself (kept alive here), never by its plan: re-reading a
+# path whose files changed gives a new DataFrame and a new numbering.
+_RECENT: OrderedDict = OrderedDict()
+_RECENT_SIZE = 8
+
+
+def number_graph(edges: DataFrame) -> NumberedGraph:
+    """Number the vertices of a clean edge table and attach numbers and degrees.
+
+    A vertex's number is its rank in id order, computed with the range and
+    offset running count of :func:`trifold.operators.totals.running_aggregate`,
+    so no step sorts all vertices in one task.  The vertex table is written
+    once; it is broadcast only when its row count is at most
+    ``BROADCAST_VERTICES``, and the edge table is never the broadcast side.
+    """
+    key = id(edges)
+    if key in _RECENT and _RECENT[key][0] is edges:
+        _RECENT.move_to_end(key)
+        return _RECENT[key][1]
+    degrees = reliable_checkpoint(vertex_degrees(edges).withColumn("_one", F.lit(1).cast("bigint")))
+    ranked = running_aggregate(degrees, "id", "_one", "vid", checkpointed=True)
+    vertices = reliable_checkpoint(ranked.select("id", F.col("vid").cast("bigint").alias("vid"), "degree"))
+    graph = NumberedGraph(vertices, edges, vertices.count() <= BROADCAST_VERTICES)
+    side = graph.vertex_side()
+    numbered = (
+        edges.select("lo", "hi")
+        .join(side.select(F.col("id").alias("lo"), F.col("vid").alias("a"), F.col("degree").alias("da")), "lo")
+        .join(side.select(F.col("id").alias("hi"), F.col("vid").alias("b"), F.col("degree").alias("db")), "hi")
+    )
+    result = NumberedGraph(vertices, numbered, graph.broadcastable)
+    _RECENT[key] = (edges, result)
+    while len(_RECENT) > _RECENT_SIZE:
+        _RECENT.popitem(last=False)
+    return result
+
+
+def degree_oriented_lists(graph: NumberedGraph) -> DataFrame:
+    """``(u, out)``: each vertex's neighbours of higher (degree, id) rank, as numbers."""
+    forward = F.col("da") <= F.col("db")
+    oriented = graph.edges.select(
+        F.when(forward, F.col("a")).otherwise(F.col("b")).alias("u"),
+        F.when(forward, F.col("b")).otherwise(F.col("a")).alias("v"),
     )
     # The lists are small but every list is expanded once per member next;
     # a fixed partition count keeps adaptive execution from folding that
@@ -60,15 +112,11 @@ def degree_oriented_lists(edges: DataFrame) -> DataFrame:
     return oriented.repartition(spread, "u").groupBy("u").agg(F.collect_list("v").alias("out"))
 
 
-def closing_sets(edges: DataFrame) -> DataFrame:
-    """``(u, v, common)`` for every oriented edge whose ends share out-neighbours.
-
-    Each triangle appears in exactly one row, as one member of ``common``.
-    The lists are written once to the shared folder: both sides of the join
-    read them, and otherwise each side would recompute the degrees, the two
-    degree joins and the list aggregate.
-    """
-    lists = reliable_checkpoint(degree_oriented_lists(edges))
+def numbered_closing_sets(graph: NumberedGraph) -> DataFrame:
+    """``(u, v, common)`` in vertex numbers; see :func:`closing_sets`."""
+    if graph.lists is None:
+        graph.lists = reliable_checkpoint(degree_oriented_lists(graph))
+    lists = graph.lists
     probes = lists.select("u", F.col("out").alias("out_u"), F.explode("out").alias("v"))
     targets = lists.select(F.col("u").alias("v"), F.col("out").alias("out_v"))
     closed = probes.join(targets, "v").select(
@@ -77,17 +125,36 @@ def closing_sets(edges: DataFrame) -> DataFrame:
     return closed.where(F.size("common") > 0)
 
 
+def closing_sets(edges: DataFrame) -> DataFrame:
+    """``(u, v, common)`` in vertex numbers, for every oriented edge that closes triangles.
+
+    Each triangle appears in exactly one row, as one member of ``common``.
+    The lists are written once to the shared folder: both sides of the join
+    read them, and otherwise each side would recompute the degrees, the
+    degree joins and the list aggregate.
+    """
+    return numbered_closing_sets(number_graph(edges))
+
+
+def _triangle_numbers(graph: NumberedGraph) -> DataFrame:
+    """``(a, b, c)`` vertex numbers of every triangle, ascending."""
+    rows = numbered_closing_sets(graph).select("u", "v", F.explode("common").alias("w"))
+    corners = F.array_sort(F.array("u", "v", "w"))
+    return rows.select(corners[0].alias("na"), corners[1].alias("nb"), corners[2].alias("nc"))
+
+
 def enumerate_triangles(edges: DataFrame) -> DataFrame:
-    """``(u, v, w)``: every triangle once, corners in degree order."""
-    return closing_sets(edges).select("u", "v", F.explode("common").alias("w"))
+    """``(a, b, c)``: every triangle once, with ``a < b < c`` by bytes."""
+    graph = number_graph(edges)
+    listed = _triangle_numbers(graph)
+    for num, name in (("na", "a"), ("nb", "b"), ("nc", "c")):
+        listed = graph.ids_of(listed, num, name)
+    return listed.select("a", "b", "c")
 
 
 def triangle_list(edges: DataFrame) -> DataFrame:
     """``(a, b, c)``: every triangle once, with ``a < b < c`` by bytes."""
-    corners = F.array_sort(F.array("u", "v", "w"))
-    return enumerate_triangles(edges).select(
-        corners[0].alias("a"), corners[1].alias("b"), corners[2].alias("c")
-    )
+    return enumerate_triangles(edges)
 
 
 def triangle_total(edges: DataFrame) -> DataFrame:
@@ -111,15 +178,17 @@ def min_vertex_counts(edges: DataFrame) -> DataFrame:
     takes it.  One generator pass emits ``m`` once with its share and each
     lower corner with 1, so the closing join runs once.
     """
-    rows = closing_sets(edges)
+    graph = number_graph(edges)
+    rows = numbered_closing_sets(graph)
     low = F.least("u", "v")
     credits = F.concat(
-        F.array(F.struct(low.alias("id"), F.size(F.filter("common", lambda w: w > low)).cast("bigint").alias("n"))),
+        F.array(F.struct(low.alias("vid"), F.size(F.filter("common", lambda w: w > low)).cast("bigint").alias("n"))),
         F.transform(F.filter("common", lambda w: w < low),
-                    lambda w: F.struct(w.alias("id"), F.lit(1).cast("bigint").alias("n"))),
+                    lambda w: F.struct(w.alias("vid"), F.lit(1).cast("bigint").alias("n"))),
     )
-    flat = rows.select(F.explode(credits).alias("c")).select("c.id", "c.n")
-    return flat.groupBy("id").agg(F.sum("n").alias("triangles"))
+    flat = rows.select(F.explode(credits).alias("c")).select("c.vid", "c.n")
+    summed = flat.groupBy("vid").agg(F.sum("n").alias("triangles"))
+    return graph.ids_of(summed, "vid", "id").select("id", "triangles")
 
 
 def triangles_by_min_vertex(edges: DataFrame) -> DataFrame:
@@ -133,14 +202,16 @@ def touching_counts(edges: DataFrame) -> DataFrame:
     Each closing row credits its two ends with ``|common|`` and every member
     of ``common`` with 1, in one generator pass.
     """
-    rows = closing_sets(edges)
+    graph = number_graph(edges)
+    rows = numbered_closing_sets(graph)
     size = F.size("common").cast("bigint")
     credits = F.concat(
-        F.array(F.struct(F.col("u").alias("id"), size.alias("n")), F.struct(F.col("v").alias("id"), size.alias("n"))),
-        F.transform("common", lambda w: F.struct(w.alias("id"), F.lit(1).cast("bigint").alias("n"))),
+        F.array(F.struct(F.col("u").alias("vid"), size.alias("n")), F.struct(F.col("v").alias("vid"), size.alias("n"))),
+        F.transform("common", lambda w: F.struct(w.alias("vid"), F.lit(1).cast("bigint").alias("n"))),
     )
-    flat = rows.select(F.explode(credits).alias("c")).select("c.id", "c.n")
-    return flat.groupBy("id").agg(F.sum("n").alias("triangles"))
+    flat = rows.select(F.explode(credits).alias("c")).select("c.vid", "c.n")
+    summed = flat.groupBy("vid").agg(F.sum("n").alias("triangles"))
+    return graph.ids_of(summed, "vid", "id").select("id", "triangles")
 
 
 def triangles_per_vertex(edges: DataFrame) -> DataFrame:
@@ -149,8 +220,21 @@ def triangles_per_vertex(edges: DataFrame) -> DataFrame:
     return _with_zeros(vertices, touching_counts(edges), ["id"], "triangles")
 
 
-def _edge(a: Column, b: Column) -> Column:
-    return F.struct(F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi"))
+def _pair(x: Column, y: Column) -> Column:
+    return F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+
+
+def _numbered_support(graph: NumberedGraph) -> DataFrame:
+    """``(a, b, triangles)`` in vertex numbers for edges on at least one triangle."""
+    rows = numbered_closing_sets(graph)
+    one = F.lit(1).cast("bigint")
+    credits = F.concat(
+        F.array(F.struct(_pair(F.col("u"), F.col("v")).alias("e"), F.size("common").cast("bigint").alias("n"))),
+        F.transform("common", lambda w: F.struct(_pair(F.col("u"), w).alias("e"), one.alias("n"))),
+        F.transform("common", lambda w: F.struct(_pair(F.col("v"), w).alias("e"), one.alias("n"))),
+    )
+    flat = rows.select(F.explode(credits).alias("c")).select("c.e.a", "c.e.b", "c.n")
+    return flat.groupBy("a", "b").agg(F.sum("n").alias("triangles"))
 
 
 def edge_support_counts(edges: DataFrame) -> DataFrame:
@@ -159,20 +243,15 @@ def edge_support_counts(edges: DataFrame) -> DataFrame:
     Each closing row credits its own edge with ``|common|`` and, for every
     third corner ``w``, the edges ``{u, w}`` and ``{v, w}`` with 1.
     """
-    rows = closing_sets(edges)
-    one = F.lit(1).cast("bigint")
-    credits = F.concat(
-        F.array(F.struct(_edge(F.col("u"), F.col("v")).alias("e"), F.size("common").cast("bigint").alias("n"))),
-        F.transform("common", lambda w: F.struct(_edge(F.col("u"), w).alias("e"), one.alias("n"))),
-        F.transform("common", lambda w: F.struct(_edge(F.col("v"), w).alias("e"), one.alias("n"))),
-    )
-    flat = rows.select(F.explode(credits).alias("c")).select("c.e.lo", "c.e.hi", "c.n")
-    return flat.groupBy("lo", "hi").agg(F.sum("n").alias("triangles"))
+    graph = number_graph(edges)
+    return graph.edges.join(_numbered_support(graph), ["a", "b"]).select("lo", "hi", "triangles")
 
 
 def edge_triangle_support(edges: DataFrame) -> DataFrame:
     """``(lo, hi, triangles)`` for every edge: the vertices adjacent to both ends."""
-    return _with_zeros(edges.select("lo", "hi"), edge_support_counts(edges), ["lo", "hi"], "triangles")
+    graph = number_graph(edges)
+    joined = graph.edges.join(_numbered_support(graph), ["a", "b"], "left")
+    return joined.select("lo", "hi", F.coalesce(F.col("triangles"), F.lit(0)).cast("bigint").alias("triangles"))
 
 
 def common_forward_neighbors(edges: DataFrame) -> DataFrame:
@@ -182,11 +261,12 @@ def common_forward_neighbors(edges: DataFrame) -> DataFrame:
     smallest ids are ``lo`` and ``hi``, so the sizes come from grouping the
     triangles by those two corners.
     """
-    listed = triangle_list(edges)
-    shared = listed.groupBy(F.col("a").alias("lo"), F.col("b").alias("hi")).agg(
+    graph = number_graph(edges)
+    shared = _triangle_numbers(graph).groupBy(F.col("na").alias("a"), F.col("nb").alias("b")).agg(
         F.count(F.lit(1)).alias("common")
     )
-    return _with_zeros(linked_anchor_pairs(edges), shared, ["lo", "hi"], "common")
+    named = graph.edges.join(shared, ["a", "b"]).select("lo", "hi", "common")
+    return _with_zeros(linked_anchor_pairs(edges), named, ["lo", "hi"], "common")
 
 
 def probe_closures(probes: DataFrame, edges: DataFrame) -> DataFrame:
