@@ -37,7 +37,7 @@ def tokens(value: Column) -> Column:
 
 def line_ref(file: Column, line_no: Column, value: Column) -> Column:
     """``file:line_no: value``, for error messages that name the bad line."""
-    return F.concat(file, F.lit(":"), line_no.cast("string"), F.lit(": "), value)
+    return F.concat(file, F.lit(":"), F.coalesce(line_no.cast("string"), F.lit("?")), F.lit(": "), value)
 
 
 def token_pairs(toks: Column, what: str, where: Column) -> Column:

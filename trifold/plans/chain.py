@@ -43,12 +43,12 @@ def _stage(
 
 def read_published_adjacency(spark: SparkSession, path: str) -> DataFrame:
     """``(id, neighbors)`` from adjacency text written by this library."""
-    return read_adjacency(read_text_lines(spark, path)).select("id", "neighbors")
+    return read_adjacency(read_text_lines(spark, path, numbered=False)).select("id", "neighbors")
 
 
 def read_published_counts(spark: SparkSession, path: str, value: str = "triangles") -> DataFrame:
     """``(id, value)`` from ``id<TAB>number`` text, repeated ids summed."""
-    pairs = read_vertex_counts(read_text_lines(spark, path))
+    pairs = read_vertex_counts(read_text_lines(spark, path, numbered=False))
     return merge_vertex_counts(pairs.select("id", F.col("triangles").alias(value)), value)
 
 
@@ -112,9 +112,9 @@ def text_triangle_report(lines: DataFrame, work_dir: str, resume: bool = False)
     spark = lines.sparkSession
     key = fingerprint(lines) if resume else ""
     adj = _stage(spark, f"{work_dir}/adjacency", key, lambda: _adjacency_lines(lines), resume)
-    adj_lines = read_text_lines(spark, adj.path)
+    adj_lines = read_text_lines(spark, adj.path, numbered=False)
     cnt = _stage(spark, f"{work_dir}/counts", adj.name, lambda: _count_lines(adj_lines), resume)
-    cnt_lines = read_text_lines(spark, cnt.path)
+    cnt_lines = read_text_lines(spark, cnt.path, numbered=False)
     rep = _stage(spark, f"{work_dir}/report", cnt.name, lambda: _report_lines(cnt_lines), resume)
     counts = read_published_counts(spark, cnt.path)
     totals = read_published_counts(spark, rep.path, "running_total")

@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 LINES_SCHEMA = "file STRING, line_no BIGINT, value STRING"
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """``(file, line_no, value)`` for every line of the files at ``path``.
 
     ``path`` may be a file, a folder or a glob.  ``line_no`` is 0-based within
-    each file; ``value`` is the line without its terminator.
+    each file; ``value`` is the line without its terminator.  Numbering costs
+    one small aggregate and a join; with ``numbered=False`` (for files a job
+    wrote itself) ``line_no`` is null and lines are read in one pass.
     """
+    if not numbered:
+        return spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file"), F.lit(None).cast("bigint").alias("line_no"), "value"
+        )
     scanned = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
