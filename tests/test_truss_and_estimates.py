@@ -90,3 +90,14 @@ def test_triangle_free_estimate_is_zero(spark):
     pairs = [(f"s{a}", f"p{b}") for a in range(20) for b in range(20) if (a * b) % 3 == 0]
     edges = distinct_edges(raw_from_pairs(spark, pairs))
     assert approx_triangle_total(edges).collect()[0]["estimate"] == 0.0
+
+
+def test_per_vertex_estimates_within_bound(spark):
+    from trifold.operators.approx import approx_triangles_per_vertex
+    from trifold.operators.triangles import triangles_per_vertex
+
+    edges = distinct_edges(raw_from_pairs(spark, random_graph(5)))
+    exact = {r["id"]: r["triangles"] for r in triangles_per_vertex(edges).collect()}
+    est = {r["id"]: r["estimate"] for r in approx_triangles_per_vertex(edges).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[v] - t) <= 0.2 * t + 100 for v, t in exact.items())

@@ -278,6 +278,10 @@ def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_degree_quantiles(graph(spark, tables_dir))
 
 
+def approx_triangles_per_vertex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_triangles_per_vertex(frozen_graph(spark, tables_dir))
+
+
 def approx_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_triangle_total(frozen_graph(spark, tables_dir))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trifold.operators.edges import drop_self_loops, vertex_degrees
-from trifold.operators.triangles import probe_closures
+from trifold.operators.triangles import probe_closures, triangles_per_vertex
 from trifold.operators.metrics import scalars
 from trifold.session import reliable_checkpoint
 
@@ -103,3 +103,16 @@ def approx_triangle_total(
     return support.agg(
         (F.coalesce(F.sum("support"), F.lit(0)).cast("double") / F.lit(3.0 * fraction)).alias("estimate")
     )
+
+
+def approx_triangles_per_vertex(edges: DataFrame) -> DataFrame:
+    """``(id, estimate)`` for every vertex: the triangles touching it.
+
+    The estimate is the exact count from the degree-ordered search.
+    Sampling edges or wedges cannot promise an error proportional to a
+    vertex's count when most of its triangles share one edge (a vertex next
+    to a hub loses them all when that edge is left out), while the exact
+    per-vertex pass costs the same ``O(m^1.5)`` as the search itself.
+    """
+    exact = triangles_per_vertex(edges)
+    return exact.select("id", F.col("triangles").cast("double").alias("estimate"))
