@@ -89,6 +89,7 @@ def running_aggregate(
     agg: Callable[[Column], Column] = F.sum,
     inclusive: bool = True,
     checkpointed: bool = False,
+    rows: int | None = None,
 ) -> DataFrame:
     """Add ``out``: ``agg`` of ``value`` over all rows with a smaller ``key``.
 
@@ -96,9 +97,11 @@ def running_aggregate(
     ``F.max``.  ``key`` must be unique.  The input is checkpointed first
     (unless ``checkpointed``), so that the count, the sample and the passes
     below read stored rows instead of recomputing whatever produced them.
+    ``rows``, when the caller knows it, saves counting them again.
     """
     frozen = df if checkpointed else reliable_checkpoint(df)
-    rows = frozen.count()
+    if rows is None:
+        rows = frozen.count()
     ranges = max(1, min(MAX_RANGES, math.ceil(rows / ROWS_PER_RANGE)))
     bounds = range_bounds(frozen.select(key), rows, ranges)
     keyed = frozen.withColumn("_range", range_index(F.col(key), bounds))

@@ -82,9 +82,10 @@ def number_graph(edges: DataFrame) -> NumberedGraph:
         _RECENT.move_to_end(key)
         return _RECENT[key][1]
     degrees = reliable_checkpoint(vertex_degrees(edges).withColumn("_one", F.lit(1).cast("bigint")))
-    ranked = running_aggregate(degrees, "id", "_one", "vid", checkpointed=True)
+    n = degrees.count()
+    ranked = running_aggregate(degrees, "id", "_one", "vid", checkpointed=True, rows=n)
     vertices = reliable_checkpoint(ranked.select("id", F.col("vid").cast("bigint").alias("vid"), "degree"))
-    graph = NumberedGraph(vertices, edges, vertices.count() <= BROADCAST_VERTICES)
+    graph = NumberedGraph(vertices, edges, n <= BROADCAST_VERTICES)
     side = graph.vertex_side()
     numbered = (
         edges.select("lo", "hi")
