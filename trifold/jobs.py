@@ -52,6 +52,7 @@ def frozen_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _published(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Publish ``df`` as the job's output table and return it read back."""
     v = publish(df, jobs_dir(spark, name))
     return spark.read.parquet(v.path)
 
@@ -59,10 +60,12 @@ def _published(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 # Raw crawl table.
 
 def drop_self_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl rows whose two ends are present and differ, unchanged."""
     return E.drop_self_loops(table(spark, tables_dir, "edge_pairs")).select("crawl_id", "src", "dst")
 
 
 def orient_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl rows with direction erased: the smaller id first, repeats kept."""
     return E.orient_edges(table(spark, tables_dir, "edge_pairs"), keep=("crawl_id",))
 
 
@@ -77,10 +80,12 @@ def dedupe_edge_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edge_pairs_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row quality summary of the crawl: copies, null ends, loops, repeats, reciprocity, late rows."""
     return Q.edge_pairs_quality(table(spark, tables_dir, "edge_pairs"))
 
 
 def graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row profile: raw rows, null ends, loops, vertices, edges, top degree, anchors, triangles."""
     raw = table(spark, tables_dir, "edge_pairs").select("src", "dst")
     return M.graph_profile(raw, reliable_checkpoint(E.distinct_edges(raw)))
 
@@ -88,91 +93,112 @@ def graph_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Graph structure.
 
 def vertex_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct neighbours of every vertex of the clean graph."""
     return E.vertex_degrees(graph(spark, tables_dir))
 
 
 def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many vertices have each degree."""
     return M.degree_distribution(graph(spark, tables_dir))
 
 
 def anchor_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vertices with a neighbour of larger id: the rows of the report."""
     return E.anchor_vertices(graph(spark, tables_dir))
 
 
 def forward_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each anchor's larger neighbours, sorted, one row per anchor."""
     return E.forward_adjacency(graph(spark, tables_dir))
 
 
 def linked_anchor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges whose larger end is also an anchor."""
     return E.linked_anchor_pairs(frozen_graph(spark, tables_dir))
 
 
 def top_degree_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 highest-degree vertices, ranked, ties by id."""
     return M.top_degree_vertices(graph(spark, tables_dir), 100)
 
 
 # Triangles.
 
 def triangle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship report: per-anchor triangles (credited to the smallest id) and their running total."""
     return _triangle_report(table(spark, tables_dir, "edge_pairs").select("src", "dst"))
 
 
 def triangle_report_to_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship report, also writing adjacency, counts and running totals to one folder."""
     raw = table(spark, tables_dir, "edge_pairs").select("src", "dst")
     return chain.triangle_report_to_folder(raw, jobs_dir(spark, "triangle_report_to_folder", tables_dir))
 
 
 def triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of triangles of the clean graph, as one row."""
     return TR.triangle_total(frozen_graph(spark, tables_dir))
 
 
 def triangles_by_min_vertex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-anchor triangles credited to their smallest id, zeros kept."""
     return TR.triangles_by_min_vertex(frozen_graph(spark, tables_dir))
 
 
 def common_forward_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each pair of linked anchors, the forward neighbours they share."""
     return TR.common_forward_neighbors(frozen_graph(spark, tables_dir))
 
 
 def triangles_per_vertex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles containing each vertex, zeros kept."""
     return TR.triangles_per_vertex(frozen_graph(spark, tables_dir))
 
 
 def triangle_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every triangle once, corners ascending."""
     return TR.triangle_list(frozen_graph(spark, tables_dir))
 
 
 def edge_triangle_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles on each edge, zeros kept."""
     return TR.edge_triangle_support(frozen_graph(spark, tables_dir))
 
 
 def local_clustering_coefficient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vertex's share of linked neighbour pairs."""
     return M.local_clustering_coefficient(frozen_graph(spark, tables_dir))
 
 
 def global_clustering_coefficient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transitivity: three times the triangles over the connected triples."""
     return M.global_clustering_coefficient(frozen_graph(spark, tables_dir))
 
 
 def average_clustering_coefficient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean local coefficient over vertices of degree 2 or more."""
     return M.average_clustering_coefficient(frozen_graph(spark, tables_dir))
 
 
 def clustering_by_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean local coefficient per degree: the clustering spectrum."""
     return M.clustering_by_degree(frozen_graph(spark, tables_dir))
 
 
 def top_triangle_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 vertices on the most triangles, ranked, ties by id."""
     return M.top_triangle_vertices(frozen_graph(spark, tables_dir), 100)
 
 
 def triangle_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vertices and edges of the graph, and how many lie on a triangle."""
     return M.triangle_participation(frozen_graph(spark, tables_dir))
 
 
 # Edge-list text.
 
 def read_edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw (src, dst) pairs of the edge-list text; odd lines fail the job."""
     return SE.read_edge_list(table(spark, tables_dir, "edge_lines"))
 
 
@@ -183,23 +209,28 @@ def edge_lines_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edge_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edge-list lines with an odd token count."""
     return SE.edge_line_errors(table(spark, tables_dir, "edge_lines"))
 
 
 def edge_lines_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file of edge-list text: lines, blank lines, pairs, loop pairs, odd lines."""
     return SE.edge_lines_file_audit(table(spark, tables_dir, "edge_lines"))
 
 
 def text_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of triangles of the graph in the edge-list text."""
     raw = SE.read_edge_list(table(spark, tables_dir, "edge_lines"))
     return TR.triangle_total(reliable_checkpoint(E.distinct_edges(raw)))
 
 
 def build_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first text job: edge-list text to adjacency text, one line per anchor."""
     return chain.build_adjacency(table(spark, tables_dir, "edge_lines"), jobs_dir(spark, "build_adjacency", tables_dir))
 
 
 def text_triangle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three text jobs chained, files in between; returns the report read back."""
     lines = table(spark, tables_dir, "edge_lines")
     return chain.text_triangle_report(lines, jobs_dir(spark, "text_triangle_report", tables_dir))
 
@@ -213,27 +244,33 @@ def rerun_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Adjacency text.
 
 def read_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per adjacency line: id and neighbours as written; malformed lines fail."""
     return SA.read_adjacency(table(spark, tables_dir, "adjacency_lines"))
 
 
 def adjacency_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjacency lines that are not id/[list]."""
     return SA.adjacency_line_errors(table(spark, tables_dir, "adjacency_lines"))
 
 
 def adjacency_to_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean undirected edges of adjacency text over all part files."""
     return SA.adjacency_edges(table(spark, tables_dir, "adjacency_lines"))
 
 
 def adjacency_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of triangles of the graph in the adjacency text."""
     return TR.triangle_total(reliable_checkpoint(SA.adjacency_edges(table(spark, tables_dir, "adjacency_lines"))))
 
 
 def count_from_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The second text job: adjacency text to six count shards."""
     lines = table(spark, tables_dir, "adjacency_lines")
     return chain.count_from_adjacency(lines, jobs_dir(spark, "count_from_adjacency", tables_dir))
 
 
 def normalize_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjacency from several part files and runs merged into one clean adjacency text."""
     lines = table(spark, tables_dir, "adjacency_lines")
     return chain.normalize_adjacency(lines, jobs_dir(spark, "normalize_adjacency", tables_dir))
 
@@ -241,29 +278,35 @@ def normalize_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Count text.
 
 def read_vertex_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per (id, count) pair of the count text; bad lines fail."""
     return SC.read_vertex_counts(table(spark, tables_dir, "count_lines"))
 
 
 def count_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count lines with an odd token count or a bad count."""
     return SC.count_line_errors(table(spark, tables_dir, "count_lines"))
 
 
 def merge_vertex_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of repeated ids added up."""
     pairs = SC.read_vertex_counts(table(spark, tables_dir, "count_lines"))
     return T.merge_vertex_counts(pairs.select("id", "triangles"))
 
 
 def triangle_total_from_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of all counts: the last line of the running-total report."""
     pairs = SC.read_vertex_counts(table(spark, tables_dir, "count_lines"))
     return T.total_of_counts(pairs)
 
 
 def running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged counts with their running total in id order, without writing files."""
     pairs = SC.read_vertex_counts(table(spark, tables_dir, "count_lines"))
     return T.running_total(T.merge_vertex_counts(pairs.select("id", "triangles")))
 
 
 def accumulate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The third text job: count shards to the running-total report."""
     lines = table(spark, tables_dir, "count_lines")
     return chain.accumulate_counts(lines, jobs_dir(spark, "accumulate_counts", tables_dir))
 
@@ -271,18 +314,22 @@ def accumulate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Estimates.
 
 def approx_graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimates of the numbers of vertices and edges."""
     return A.approx_graph_size(table(spark, tables_dir, "edge_pairs"))
 
 
 def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Degree median, 90th and 99th percentiles by sketch, exact maximum."""
     return A.approx_degree_quantiles(graph(spark, tables_dir))
 
 
 def approx_triangles_per_vertex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles touching each vertex, as an estimate column."""
     return A.approx_triangles_per_vertex(frozen_graph(spark, tables_dir))
 
 
 def approx_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangle total estimated from a sample of edges."""
     return A.approx_triangle_total(frozen_graph(spark, tables_dir))
 
 
@@ -295,6 +342,7 @@ def merge_edge_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_triangle_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges and triangles of the graph after each UTC day."""
     raw = table(spark, tables_dir, "edge_pairs")
     return INC.incremental_triangle_total(raw, jobs_dir(spark, "incremental_triangle_total", tables_dir))
 
@@ -302,21 +350,25 @@ def incremental_triangle_total(spark: SparkSession, tables_dir: str) -> DataFram
 # Streams.  The Parquet table is read as a file stream.
 
 def edge_pairs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crawl table read as a file stream."""
     return (spark.readStream.schema(ST.EDGE_PAIRS_SCHEMA)
             .option("pathGlobFilter", "edge_pairs.parquet").parquet(tables_dir))
 
 
 def count_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count-text table read as a file stream."""
     return (spark.readStream.schema(ST.LINES_SCHEMA)
             .option("pathGlobFilter", "count_lines.parquet").parquet(tables_dir))
 
 
 def streaming_edge_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crawl as a stream, upserted into a clean edge table with first sightings."""
     home = jobs_dir(spark, "streaming_edge_dedupe", tables_dir)
     return ST.edge_dedupe_stream(edge_pairs_stream(spark, tables_dir), f"{home}/table", f"{home}/checkpoint")
 
 
 def streaming_triangle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crawl as a stream, keeping the triangle report current."""
     home = jobs_dir(spark, "streaming_triangle_report", tables_dir)
     return ST.triangle_report_stream(
         edge_pairs_stream(spark, tables_dir), f"{home}/state", f"{home}/checkpoint", f"{home}/report"
@@ -324,6 +376,7 @@ def streaming_triangle_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def streaming_accumulate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count lines as a stream, keeping merged counts and their running total current."""
     home = jobs_dir(spark, "streaming_accumulate_counts", tables_dir)
     return ST.accumulate_counts_stream(
         count_lines_stream(spark, tables_dir), f"{home}/state", f"{home}/checkpoint", f"{home}/report"
@@ -331,6 +384,7 @@ def streaming_accumulate_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def triangles_closed_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crawl as a stream: triangles closed per UTC hour, by event time."""
     home = jobs_dir(spark, "triangles_closed_per_hour", tables_dir)
     return ST.closed_per_hour_stream(edge_pairs_stream(spark, tables_dir), f"{home}/state", f"{home}/checkpoint")
 
@@ -338,8 +392,10 @@ def triangles_closed_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame
 # Truss decomposition.
 
 def truss_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trussness of every edge."""
     return TS.truss_decomposition(frozen_graph(spark, tables_dir))
 
 
 def max_truss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The densest non-empty truss: its order and size."""
     return TS.max_truss(TS.truss_decomposition(frozen_graph(spark, tables_dir)))
