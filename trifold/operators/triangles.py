@@ -137,7 +137,7 @@ def closing_sets(edges: DataFrame) -> DataFrame:
     return numbered_closing_sets(number_graph(edges))
 
 
-def _triangle_numbers(graph: NumberedGraph) -> DataFrame:
+def triangle_numbers(graph: NumberedGraph) -> DataFrame:
     """``(a, b, c)`` vertex numbers of every triangle, ascending."""
     rows = numbered_closing_sets(graph).select("u", "v", F.explode("common").alias("w"))
     corners = F.array_sort(F.array("u", "v", "w"))
@@ -147,7 +147,7 @@ def _triangle_numbers(graph: NumberedGraph) -> DataFrame:
 def enumerate_triangles(edges: DataFrame) -> DataFrame:
     """``(a, b, c)``: every triangle once, with ``a < b < c`` by bytes."""
     graph = number_graph(edges)
-    listed = _triangle_numbers(graph)
+    listed = triangle_numbers(graph)
     for num, name in (("na", "a"), ("nb", "b"), ("nc", "c")):
         listed = graph.ids_of(listed, num, name)
     return listed.select("a", "b", "c")
@@ -263,7 +263,7 @@ def common_forward_neighbors(edges: DataFrame) -> DataFrame:
     triangles by those two corners.
     """
     graph = number_graph(edges)
-    shared = _triangle_numbers(graph).groupBy(F.col("na").alias("a"), F.col("nb").alias("b")).agg(
+    shared = triangle_numbers(graph).groupBy(F.col("na").alias("a"), F.col("nb").alias("b")).agg(
         F.count(F.lit(1)).alias("common")
     )
     named = graph.edges.join(shared, ["a", "b"]).select("lo", "hi", "common")
