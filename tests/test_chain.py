@@ -79,3 +79,18 @@ def test_jobs_by_path(spark, scratch):
     assert adj.count() == len(direct)
     folder = sorted_rows(triangle_report(raw_from_text(spark, EDGES), out_dir=os.path.join(scratch, "folder")))
     assert folder == direct
+
+
+def test_partial_output_of_a_stopped_run_is_never_read(spark, scratch):
+    lines = lines_of(spark, {"e/part-0": EDGES})
+    work = os.path.join(scratch, "work")
+    chain.text_triangle_report(lines, work)
+    done = latest(spark, os.path.join(work, "report"))
+    # A stopped writer leaves a version folder with data but no commit marker.
+    partial = os.path.join(work, "report", "v99999999999999999999-stopped")
+    os.makedirs(partial)
+    with open(os.path.join(partial, "part-00000.txt"), "w") as f:
+        f.write("zzz\t999\n")
+    assert latest(spark, os.path.join(work, "report")).name == done.name
+    got = sorted_rows(chain.text_triangle_report(lines, work, resume=True))
+    assert got == sorted_rows(triangle_report(raw_from_text(spark, EDGES)))
