@@ -5,9 +5,8 @@
 - Degree quantiles: exact degrees, then Greenwald-Khanna style quantile
   sketches instead of a sort.
 - Triangle total: a Bernoulli sample of edges with the exact triangle support
-  of each sampled edge (Horvitz-Thompson).  The sample rate rises until the
-  estimated relative standard error is small enough; at rate 1 the answer is
-  exact, so a triangle-free graph always ends at exactly 0.
+  of each sampled edge (Horvitz-Thompson), at a rate chosen from a pilot
+  sample; where that rate would be high, the exact count is cheaper.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trifold.operators.edges import drop_self_loops, vertex_degrees
-from trifold.operators.triangles import probe_closures, triangles_per_vertex
+from trifold.operators.triangles import probe_closures, triangle_total, triangles_per_vertex
 from trifold.operators.metrics import scalars
 from trifold.session import reliable_checkpoint
 
@@ -73,36 +72,49 @@ def sampled_edge_support(edges: DataFrame, fraction: float, seed: int = 7) -> Da
     return closed.groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("support"))
 
 
+def _support_sums(support: DataFrame) -> tuple[float, float]:
+    row = support.agg(
+        F.sum("support").cast("double").alias("s1"),
+        F.sum(F.col("support") * F.col("support")).cast("double").alias("s2"),
+    ).collect()[0]
+    return row["s1"] or 0.0, row["s2"] or 0.0
+
+
 def approx_triangle_total(
-    edges: DataFrame, target_rse: float = 0.012, start_fraction: float = 0.05, seed: int = 7
+    edges: DataFrame,
+    target_rse: float = 0.012,
+    pilot_fraction: float = 0.02,
+    exact_above: float = 0.3,
+    seed: int = 7,
 ) -> DataFrame:
     """``(estimate)``: the number of triangles, estimated from an edge sample.
 
     Each triangle has three edges, so ``T = sum(support) / 3``; a sample at
-    rate ``p`` estimates it by ``sum(support) / (3p)``, with variance
-    ``(1 - p) / p^2 * sum(support^2) / 9`` estimated from the same sample.
-    While the estimated relative standard error exceeds ``target_rse`` the
-    rate is raised fourfold; rate 1 is the exact count.  A handful of rounds
-    at most, each a distributed job; only two sums reach the driver.
+    rate ``p`` estimates it by ``sum(support) / (3p)`` with relative variance
+    ``(1 - p) / p * S2 / S1^2`` (``S1``, ``S2``: sums of supports and of their
+    squares over all edges).  A small pilot sample estimates ``S1`` and
+    ``S2``, which give the rate needed for ``target_rse``.  When that rate is
+    above ``exact_above`` the exact degree-ordered count is cheaper and is
+    returned instead; so is a graph whose pilot sees no triangle, so a
+    triangle-free graph always gives exactly 0.  After the sampled round the
+    error is measured again and the rate raised while it is too large.
+    Only a few sums ever reach the driver.
     """
-    fraction = min(1.0, start_fraction)
-    while True:
-        support = reliable_checkpoint(sampled_edge_support(edges, fraction, seed))
-        sums = support.agg(
-            F.sum("support").cast("double").alias("s1"),
-            F.sum(F.col("support") * F.col("support")).cast("double").alias("s2"),
-        ).collect()[0]
-        s1, s2 = sums["s1"] or 0.0, sums["s2"] or 0.0
-        if fraction >= 1.0:
-            break
-        if s1 > 0:
-            rse = math.sqrt((1.0 - fraction) * s2) / s1
-            if rse <= target_rse:
-                break
-        fraction = min(1.0, fraction * 4)
-    return support.agg(
-        (F.coalesce(F.sum("support"), F.lit(0)).cast("double") / F.lit(3.0 * fraction)).alias("estimate")
-    )
+    pilot = reliable_checkpoint(sampled_edge_support(edges, pilot_fraction, seed))
+    s1, s2 = _support_sums(pilot)
+    fraction = 1.0
+    if s1 > 0:
+        total1, total2 = s1 / pilot_fraction, s2 / pilot_fraction
+        fraction = min(1.0, 1.5 * total2 / (total2 + target_rse * target_rse * total1 * total1))
+    while fraction < exact_above:
+        support = reliable_checkpoint(sampled_edge_support(edges, fraction, seed + 1))
+        s1, s2 = _support_sums(support)
+        if s1 > 0 and math.sqrt((1.0 - fraction) * s2) / s1 <= target_rse:
+            return support.agg(
+                (F.coalesce(F.sum("support"), F.lit(0)).cast("double") / F.lit(3.0 * fraction)).alias("estimate")
+            )
+        fraction *= 4
+    return triangle_total(edges).select(F.col("total").cast("double").alias("estimate"))
 
 
 def approx_triangles_per_vertex(edges: DataFrame) -> DataFrame:
