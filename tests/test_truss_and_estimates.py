@@ -69,7 +69,7 @@ def test_estimates_within_bounds(spark):
     raw = raw_from_pairs(spark, pairs + [(b, a) for a, b in pairs[:200]])
     edges = distinct_edges(raw)
     exact = triangle_total(edges).collect()[0]["total"]
-    est = approx_triangle_total(edges, start_fraction=0.2).collect()[0]["estimate"]
+    est = approx_triangle_total(edges, pilot_fraction=0.2, exact_above=1.01).collect()[0]["estimate"]
     assert abs(est - exact) <= 0.05 * exact
     size = approx_graph_size(raw).collect()[0]
     n_vertices = len({v for e in pairs for v in e})
