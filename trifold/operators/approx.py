@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from trifold.operators.edges import drop_self_loops, vertex_degrees
 from trifold.operators.triangles import probe_closures, triangle_total, triangles_per_vertex
-from trifold.operators.metrics import scalars
 from trifold.session import reliable_checkpoint
 
 # Log2 of the register count of the HLL sketches: 2^16 registers give a
@@ -29,17 +28,23 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_graph_size(raw: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """``(vertices, edges)``: sketch estimates of the simple undirected graph's size."""
-    valid = drop_self_loops(raw.select(F.col(src).cast("string").alias("s"), F.col(dst).cast("string").alias("d")), "s", "d")
-    ends = valid.select(F.explode(F.array("s", "d")).alias("id"))
+    """``(vertices, edges)``: sketch estimates of the simple undirected graph's size.
+
+    One scan builds three sketches (sources, destinations, unordered pairs),
+    merged map-side; the vertex estimate is the union of the first two.
+    """
+    valid = drop_self_loops(
+        raw.select(F.col(src).cast("string").alias("s"), F.col(dst).cast("string").alias("d")), "s", "d"
+    )
     pair = F.xxhash64(F.least("s", "d"), F.greatest("s", "d"))
-    parts = {
-        "vertices": ends.agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", SKETCH_LG_K))),
-        "edges": valid.agg(F.hll_sketch_estimate(F.hll_sketch_agg(pair, SKETCH_LG_K))),
-    }
-    row = scalars(parts, {"vertices": "double", "edges": "double"})
-    return row.select(
-        F.coalesce("vertices", F.lit(0.0)).alias("vertices"), F.coalesce("edges", F.lit(0.0)).alias("edges")
+    sketches = valid.agg(
+        F.hll_sketch_agg("s", SKETCH_LG_K).alias("hs"),
+        F.hll_sketch_agg("d", SKETCH_LG_K).alias("hd"),
+        F.hll_sketch_agg(pair, SKETCH_LG_K).alias("hp"),
+    )
+    return sketches.select(
+        F.coalesce(F.hll_sketch_estimate(F.hll_union("hs", "hd")), F.lit(0)).cast("double").alias("vertices"),
+        F.coalesce(F.hll_sketch_estimate("hp"), F.lit(0)).cast("double").alias("edges"),
     )
 
 

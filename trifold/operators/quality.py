@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trifold.operators.metrics import scalars
+from trifold.operators.metrics import one_row
 from trifold.operators.totals import running_aggregate
 
 
@@ -35,18 +35,24 @@ def edge_pairs_quality(raw: DataFrame) -> DataFrame:
     undirected = directed.groupBy(F.least(s, d).alias("lo"), F.greatest(s, d).alias("hi")).agg(
         F.count(F.lit(1)).alias("ways")
     )
-    parts = {
-        "rows": raw.agg(F.count(F.lit(1))),
-        "crawl_records": raw.select("crawl_id").distinct().agg(F.count(F.lit(1))),
-        "null_src": raw.agg(F.sum(s.isNull().cast("bigint"))),
-        "null_dst": raw.agg(F.sum(d.isNull().cast("bigint"))),
-        "loop_rows": raw.agg(F.sum((s == d).cast("bigint"))),
-        "distinct_directed": directed.agg(F.count(F.lit(1))),
-        "distinct_undirected": undirected.agg(F.count(F.lit(1))),
-        "reciprocal_pairs": undirected.agg(F.sum((F.col("ways") == 2).cast("bigint"))),
-        "late_rows": late_rows(raw),
-    }
-    row = scalars(parts, {k: "bigint" for k in parts})
+    frames = [
+        raw.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(s.isNull().cast("bigint")).alias("null_src"),
+            F.sum(d.isNull().cast("bigint")).alias("null_dst"),
+            F.sum((s == d).cast("bigint")).alias("loop_rows"),
+        ),
+        raw.select("crawl_id").distinct().agg(F.count(F.lit(1)).alias("crawl_records")),
+        directed.agg(F.count(F.lit(1)).alias("distinct_directed")),
+        undirected.agg(
+            F.count(F.lit(1)).alias("distinct_undirected"),
+            F.sum((F.col("ways") == 2).cast("bigint")).alias("reciprocal_pairs"),
+        ),
+        late_rows(raw),
+    ]
+    names = ["rows", "null_src", "null_dst", "loop_rows", "crawl_records", "distinct_directed",
+             "distinct_undirected", "reciprocal_pairs", "late_rows"]
+    row = one_row(frames, {k: "bigint" for k in names})
 
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
