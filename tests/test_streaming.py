@@ -89,3 +89,29 @@ def test_daily_totals_never_decrease_and_end_at_the_total(spark, scratch):
                                         dt.date(2026, 6, 4)]
     assert all(x["edges"] <= y["edges"] and x["triangles"] <= y["triangles"] for x, y in zip(days, days[1:]))
     assert (days[-1]["edges"], days[-1]["triangles"]) == (12, 6)
+
+
+def forget_commit(checkpoint: str, batch: int) -> None:
+    """Remove the stream's record that ``batch`` finished, with its checksum file."""
+    for name in (str(batch), f".{batch}.crc"):
+        path = os.path.join(checkpoint, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+
+
+def test_replayed_batch_is_not_counted_twice(spark, scratch):
+    src, home = os.path.join(scratch, "in"), os.path.join(scratch, "job")
+    feed(spark, src, ROWS[:9], "b0")
+    feed(spark, src, ROWS[9:], "b1")
+    args = (f"{home}/state", f"{home}/ckpt", f"{home}/report")
+    ST.triangle_report_stream(source(spark, src), *args)
+    # As if the job died after folding batch 1 but before the stream recorded it:
+    # the stream runs batch 1 again on restart.
+    forget_commit(os.path.join(home, "ckpt"), 1)
+    got = ST.triangle_report_stream(source(spark, src), *args)
+    want = triangle_report(crawl(spark, ROWS).select("src", "dst"))
+    assert sorted_rows(got) == sorted_rows(want)
+    hours_args = (f"{home}/hstate", f"{home}/hckpt")
+    first = sorted_rows(ST.closed_per_hour_stream(source(spark, src), *hours_args))
+    forget_commit(os.path.join(home, "hckpt"), 1)
+    assert sorted_rows(ST.closed_per_hour_stream(source(spark, src), *hours_args)) == first

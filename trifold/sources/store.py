@@ -65,6 +65,23 @@ def publish(df: DataFrame, out_dir: str, input_fingerprint: str = "", fmt: str =
     return Version(name, path, input_fingerprint)
 
 
+def publish_tables(tables: dict[str, DataFrame], out_dir: str, input_fingerprint: str = "") -> Version:
+    """Write several Parquet tables into one new version of ``out_dir`` and commit them together.
+
+    Table ``name`` lands in ``<version>/<name>``; readers see all of them or
+    none, so state made of several tables never mixes two versions.
+    """
+    first = next(iter(tables.values()))
+    spark = first.sparkSession
+    name = _new_version_name()
+    path = f"{out_dir}/{name}"
+    for table, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{table}")
+    marker = spark.createDataFrame([(name, input_fingerprint)], _MARKER_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/_commits/{name}")
+    return Version(name, path, input_fingerprint)
+
+
 def publish_text(lines: DataFrame, out_dir: str, input_fingerprint: str = "") -> Version:
     """Write a ``(value)`` DataFrame as text into a new version of ``out_dir`` and commit it."""
     return publish(lines, out_dir, input_fingerprint, fmt="text")
