@@ -270,15 +270,19 @@ def common_forward_neighbors(edges: DataFrame) -> DataFrame:
     return _with_zeros(linked_anchor_pairs(edges), named, ["lo", "hi"], "common")
 
 
-def probe_closures(probes: DataFrame, edges: DataFrame) -> DataFrame:
+def probe_closures(probes: DataFrame, edges: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
     """``(lo, hi, w)``: for each probe edge ``{lo, hi}``, every common neighbour ``w`` in ``edges``.
 
     Only the probes' end of lower degree is expanded and each candidate is
     checked against ``edges`` with an equi-join, so the work is the sum of
     the smaller end degrees over the probes and a hub is never expanded for
     an edge to a low-degree vertex.  ``probes`` need not be part of ``edges``.
+    ``degrees`` ``(id, degree)`` of ``edges`` may be given when the caller
+    keeps them up to date; otherwise they are counted here.
     """
-    degrees = reliable_checkpoint(vertex_degrees(edges))
+    if degrees is None:
+        degrees = vertex_degrees(edges)
+    degrees = reliable_checkpoint(degrees)
     if degrees.count() <= BROADCAST_VERTICES:
         degrees = F.broadcast(degrees)
     ranked = (
