@@ -94,3 +94,20 @@ def test_partial_output_of_a_stopped_run_is_never_read(spark, scratch):
     assert latest(spark, os.path.join(work, "report")).name == done.name
     got = sorted_rows(chain.text_triangle_report(lines, work, resume=True))
     assert got == sorted_rows(triangle_report(raw_from_text(spark, EDGES)))
+
+
+def test_bounded_adjacency_rows_for_hubs(spark, scratch):
+    # One vertex linked to 300 others, plus a ring among them.
+    hub = "\n".join(f"0 {i}\n{i} {i % 300 + 1}" for i in range(1, 301))
+    lines = lines_of(spark, {"e/part-0": hub})
+    whole = chain.build_adjacency(lines, os.path.join(scratch, "whole"))
+    split = chain.build_adjacency(lines, os.path.join(scratch, "split"), max_list=50)
+    sizes = [len(r["neighbors"]) for r in split.where(F.col("id") == "0").collect()]
+    assert len(sizes) == 6 and sum(sizes) == 300 and max(sizes) < 100
+    merged = {}
+    for r in split.collect():
+        merged.setdefault(r["id"], []).extend(r["neighbors"])
+    assert {k: sorted(v) for k, v in merged.items()} == {r["id"]: r["neighbors"] for r in whole.collect()}
+    adj_lines = read_text_lines(spark, latest(spark, os.path.join(scratch, "split")).path)
+    counts = chain.count_from_adjacency(adj_lines, os.path.join(scratch, "counts"))
+    assert sorted_rows(counts) == sorted_rows(triangle_report(raw_from_text(spark, hub)).select("id", "triangles"))

@@ -57,15 +57,27 @@ def anchor_vertices(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("lo").alias("id")).distinct()
 
 
-def forward_adjacency(edges: DataFrame) -> DataFrame:
+def forward_adjacency(edges: DataFrame, max_list: int | None = None) -> DataFrame:
     """``(id, neighbors)``: each anchor's larger neighbours, sorted by bytes.
 
-    The whole list of a vertex lands in one row, so a hub's row is as long as
-    its forward degree; triangle counting never builds this table.
+    By default the whole list of a vertex lands in one row, so a hub's row
+    is as long as its forward degree; triangle counting never builds this
+    table.  With ``max_list``, a vertex with more forward neighbours gets
+    ``ceil(degree / max_list)`` rows, its neighbours spread over them by hash
+    (each row sorted, about ``max_list`` long), so no row or task holds an
+    unbounded list; readers of adjacency merge the rows of one id.
     """
-    return edges.groupBy(F.col("lo").alias("id")).agg(
+    if max_list is None:
+        return edges.groupBy(F.col("lo").alias("id")).agg(
+            F.array_sort(F.collect_list("hi")).alias("neighbors")
+        )
+    forward = edges.groupBy("lo").agg(F.count(F.lit(1)).alias("_n"))
+    rows = F.greatest(F.ceil(F.col("_n") / F.lit(max_list)), F.lit(1))
+    keyed = edges.join(forward, "lo").withColumn("_part", F.pmod(F.xxhash64("hi"), rows))
+    grouped = keyed.groupBy(F.col("lo").alias("id"), "_part").agg(
         F.array_sort(F.collect_list("hi")).alias("neighbors")
     )
+    return grouped.select("id", "neighbors")
 
 
 def adjacency_to_edges(adjacency: DataFrame) -> DataFrame:

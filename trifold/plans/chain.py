@@ -52,8 +52,8 @@ def read_published_counts(spark: SparkSession, path: str, value: str = "triangle
     return merge_vertex_counts(pairs.select("id", F.col("triangles").alias(value)), value)
 
 
-def _adjacency_lines(lines: DataFrame) -> DataFrame:
-    return adjacency_text(forward_adjacency(distinct_edges(read_edge_list(lines))))
+def _adjacency_lines(lines: DataFrame, max_list: int | None = None) -> DataFrame:
+    return adjacency_text(forward_adjacency(distinct_edges(read_edge_list(lines)), max_list))
 
 
 def _count_lines(adjacency_lines: DataFrame) -> DataFrame:
@@ -66,15 +66,19 @@ def _report_lines(count_lines: DataFrame) -> DataFrame:
     return running_total_text(running_total(merged))
 
 
-def build_adjacency(lines: DataFrame, out_dir: str, resume: bool = False) -> DataFrame:
+def build_adjacency(
+    lines: DataFrame, out_dir: str, resume: bool = False, max_list: int | None = None
+) -> DataFrame:
     """Edge-list lines ``(file, line_no, value)`` to adjacency text in ``out_dir``.
 
     Returns ``(id, neighbors)``, one row per anchor with its larger
-    neighbours sorted by bytes, as read back from the written text.
+    neighbours sorted by bytes, as read back from the written text.  With
+    ``max_list``, hubs get several lines (see
+    :func:`trifold.operators.edges.forward_adjacency`).
     """
     spark = lines.sparkSession
     key = fingerprint(lines) if resume else ""
-    v = _stage(spark, out_dir, key, lambda: _adjacency_lines(lines), resume)
+    v = _stage(spark, out_dir, key, lambda: _adjacency_lines(lines, max_list), resume)
     return read_published_adjacency(spark, v.path)
 
 

@@ -55,4 +55,4 @@ def adjacency_text(adjacency: DataFrame) -> DataFrame:
     line = F.concat(F.col("id"), F.lit("/["), F.array_join(F.array_sort("neighbors"), ", "), F.lit("]"))
     message = F.concat(F.lit("adjacency text cannot hold an id in the row of "), F.col("id"))
     checked = F.when(bad, F.raise_error(message)).otherwise(line)
-    return adjacency.orderBy("id").select(checked.alias("value"))
+    return adjacency.orderBy("id", F.get(F.col("neighbors"), 0)).select(checked.alias("value"))
