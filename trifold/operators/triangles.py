@@ -99,6 +99,12 @@ def number_graph(edges: DataFrame) -> NumberedGraph:
     return result
 
 
+def _spread(spark) -> int:
+    """The session's shuffle partition count, or its default parallelism."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+    return int(setting) if str(setting).isdigit() else spark.sparkContext.defaultParallelism
+
+
 def degree_oriented_lists(graph: NumberedGraph) -> DataFrame:
     """``(u, out)``: each vertex's neighbours of higher (degree, id) rank, as numbers."""
     forward = F.col("da") <= F.col("db")
@@ -109,8 +115,8 @@ def degree_oriented_lists(graph: NumberedGraph) -> DataFrame:
     # The lists are small but every list is expanded once per member next;
     # a fixed partition count keeps adaptive execution from folding that
     # expansion into a handful of tasks.
-    spread = int(oriented.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return oriented.repartition(spread, "u").groupBy("u").agg(F.collect_list("v").alias("out"))
+    spread = oriented.repartition(_spread(oriented.sparkSession), "u")
+    return spread.groupBy("u").agg(F.collect_list("v").alias("out"))
 
 
 def numbered_closing_sets(graph: NumberedGraph) -> DataFrame:
