@@ -1,0 +1,39 @@
+"""Distributed union-find over a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trifold.session import reliable_checkpoint
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(id, component)`` for every id in ``links (a, b)``: the smallest id that its links reach.
+
+    Alternates two steps until nothing changes: every vertex hands its larger
+    neighbours to the smallest vertex it knows, then its smaller ones.  Each
+    step is a map-side-combined minimum and a join, so a vertex with very many
+    links is never gathered in one task.  Links that already form stars, as
+    the solvers of small groups emit them, settle after a few steps.  Rows
+    with a null end and links from an id to itself are ignored; an empty table
+    gives an empty result.
+    """
+    edges = reliable_checkpoint(
+        links.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("m")).distinct()
+    )
+    seen = None
+    while True:
+        both = edges.union(edges.select(F.col("m").alias("v"), F.col("v").alias("m")))
+        lowest = both.groupBy("v").agg(F.least(F.min("m"), F.col("v")).alias("low"))
+        large = both.join(lowest, "v").where("m > v").select(F.col("m").alias("v"), F.col("low").alias("m"))
+        large = large.where("v <> m").distinct()
+        lowest = large.groupBy("v").agg(F.min("m").alias("low"))
+        small = large.join(lowest, "v").select(F.explode(F.array(F.struct("v", F.col("low").alias("m")), F.struct(F.col("m").alias("v"), F.col("low").alias("m")))).alias("e"))
+        edges = reliable_checkpoint(small.select("e.*").where("v <> m").distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("v", "m").cast("decimal(38,0)"))).first()
+        if now == seen:
+            break
+        seen = now
+    stars = edges.select(F.col("v").alias("id"), F.col("m").alias("component"))
+    return stars.union(edges.select(F.col("m").alias("id"), F.col("m").alias("component")).distinct())
