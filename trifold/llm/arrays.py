@@ -114,3 +114,19 @@ def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             held.append(table.slice(a, b - a))
     if held:
         yield pa.concat_tables(held)
+
+
+def char_shingles(data: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(hashes, first shingle of each text)`` of every run of ``k`` characters.
+
+    A shorter text is one shingle; an empty one has none.
+    """
+    heads = np.flatnonzero((data & 0xC0) != 0x80)
+    first = np.searchsorted(heads, offsets)
+    edges = np.append(heads, len(data))
+    counts = np.diff(first)
+    n = np.where(counts > 0, np.maximum(counts - k + 1, 1), 0)
+    starts_at = np.concatenate([[0], np.cumsum(n)])
+    at = np.repeat(first[:-1] - starts_at[:-1], n) + np.arange(starts_at[-1])
+    last = np.minimum(at + k, np.repeat(first[1:], n))
+    return spans_hash(data, edges[at], edges[last]), starts_at
