@@ -7,9 +7,12 @@ returns a DataFrame over the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trifold.llm import decontaminate, packing, section_tokens
 from trifold.llm.fuzzy_lines import repeated_lines
 from trifold.llm.sharding import byte_shards
 from trifold.llm.similar_sets import near_copy_groups
@@ -33,3 +36,21 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fuzzy_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the documents with the first line that it repeats."""
     return repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in sequences of 4096 tokens, with a checksum of its ids."""
+    tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    pieces = packing.pack(_table(spark, tables_dir, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def section_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every line of every document, from one encoding of the whole text."""
+    ranks = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    return section_tokens.section_token_counts(_table(spark, tables_dir, "documents"), ranks)
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place where a document repeats a benchmark item, tolerating replaced words."""
+    return decontaminate.benchmark_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
