@@ -23,7 +23,7 @@ from trifold.llm.components import connected_components
 from trifold.session import reliable_checkpoint
 
 TREES = 12  # a pair at similarity 0.8 misses all first branches with probability 0.2 ** 12
-BRANCHES = 6  # further tokens by which a large node branches
+BRANCHES = 2  # further tokens by which a large node branches
 LEVELS = 3
 DENSE = 0.7  # average agreement with its smallest set that makes a large node a cluster of near copies
 DENSE_TREES = 4  # trees in which such clusters are compared
