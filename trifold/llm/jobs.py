@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trifold.llm import decontaminate, packing, section_tokens
+from trifold.llm import page_text as pages
 from trifold.llm.fuzzy_lines import repeated_lines
 from trifold.llm.sharding import byte_shards
 from trifold.llm.similar_sets import near_copy_groups
+from trifold.llm.vector_search import nearest_vectors as search_vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +56,14 @@ def section_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: st
 def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every place where a document repeats a benchmark item, tolerating replaced words."""
     return decontaminate.benchmark_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    return pages.page_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return search_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
