@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trifold.llm import decontaminate, packing, section_tokens
+from trifold.llm import decontaminate, packing, section_tokens, toxicity
 from trifold.llm import page_text as pages
 from trifold.llm.fuzzy_lines import repeated_lines
 from trifold.llm.sharding import byte_shards
@@ -67,3 +67,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = _table(spark, tables_dir, "embeddings")
     return search_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document by a model fitted on the labelled documents that are not held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.toxicity_scores(docs, toxicity.fit(docs, _table(spark, tables_dir, "labels")))
+    flag = F.when(F.col("toxicity") >= toxicity.TOXIC, 1).otherwise(0)
+    return scored.select("doc_id", toxicity.held_out().alias("held_out"), F.col("toxicity").alias("score"), flag.alias("predicted"))
