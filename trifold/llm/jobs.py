@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trifold.llm import decontaminate, packing, section_tokens, toxicity
 from trifold.llm import page_text as pages
 from trifold.llm.fuzzy_lines import repeated_lines
+from trifold.llm.repeated_bytes import without_repeats
 from trifold.llm.sharding import byte_shards
 from trifold.llm.similar_sets import near_copy_groups
 from trifold.llm.vector_search import nearest_vectors as search_vectors
@@ -75,3 +76,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.toxicity_scores(docs, toxicity.fit(docs, _table(spark, tables_dir, "labels")))
     flag = F.when(F.col("toxicity") >= toxicity.TOXIC, 1).otherwise(0)
     return scored.select("doc_id", toxicity.held_out().alias("held_out"), F.col("toxicity").alias("score"), flag.alias("predicted"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text of 100 bytes or more, and a checksum of the rest."""
+    found = without_repeats(_table(spark, tables_dir, "documents"), 100)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda sum, s: sum + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
