@@ -148,17 +148,8 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8))).reshape(-1, 2)
 
 
-def repeated_spans(items: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``(id, copy, start, end)``: bytes of ``items (id, copy, text)`` that repeat an earlier place; spans may overlap."""
-
-    def count_keys(batches):
-        for batch in batches:
-            for _, data, offsets in arrays.text_slices(batch.column("text")):
-                keys, counts = np.unique(stretches(data, offsets, length)[0].view(np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
-
-    again = items.select("text").mapInArrow(count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
-    known = sieve(again.select("key"))
+def _cuts(items: DataFrame, known, length: int) -> DataFrame:
+    """The stretches of ``items`` whose keys pass the sieve ``known``, with their text and its checksum."""
 
     def cut(batches):
         for batch in batches:
@@ -169,15 +160,29 @@ def repeated_spans(items: DataFrame, length: int = LENGTH) -> DataFrame:
                 text, whole = np.searchsorted(offsets, first, "right") - 1, data.tobytes()
                 pieces = [whole[a : b + length] for a, b in zip(first, last)]
                 prints = [hashlib.blake2b(p, digest_size=16).digest() for p in pieces]
-                rows = pa.array(row + text)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(rows), batch.column("copy").take(rows), pa.array(first - offsets[text]), pa.array(keys.view(np.int64)), pa.array(prints, pa.binary()), pa.array(pieces, pa.binary())],
-                    ["id", "copy", "start", "key", "print", "piece"],
-                )
+                rows, at = pa.array(row + text), offsets[text]
+                columns = [batch.column("id").take(rows), batch.column("copy").take(rows), first - at, last + length - at, keys.view(np.int64)]
+                columns += [pa.array(prints, pa.binary()), pa.array(pieces, pa.binary())]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "copy", "start", "end", "key", "print", "piece"])
+
+    return items.select("id", "copy", "text").mapInArrow(cut, "id long, copy long, start long, end long, key long, print binary, piece binary")
 
-    cuts = reliable_checkpoint(items.select("id", "copy", "text").mapInArrow(cut, "id long, copy long, start long, key long, print binary, piece binary"))
+
+def repeated_spans(items: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``(id, copy, start, end)``: bytes of ``items (id, copy, text)`` that repeat an earlier place; spans may overlap."""
+
+    def count_keys(batches):
+        for batch in batches:
+            for _, data, offsets in arrays.text_slices(batch.column("text")):
+                keys, counts = np.unique(stretches(data, offsets, length)[0].view(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+
+    again = items.select("text").mapInArrow(count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
+    cuts = reliable_checkpoint(_cuts(items, sieve(again.select("key")), length).drop("piece"))
     place = F.struct("id", "copy", "start")
-    distinct = reliable_checkpoint(cuts.groupBy("key", "print").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.min("piece").alias("piece")))
+    distinct = reliable_checkpoint(cuts.groupBy("key", "print").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    unlike = distinct.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    pieces = _cuts(items, sieve(unlike.select("key")), length).groupBy("key", "print").agg(F.min(place).alias("first"), F.first("piece").alias("piece"))
 
     def compare(batches):
         held, size = [], 0
@@ -200,10 +205,9 @@ def repeated_spans(items: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = [places[row, 0], places[row, 1], places[row, 2] + a, places[row, 2] + b]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "copy", "start", "end"])
 
-    by_key = distinct.select("key", "first.*", "piece").repartition("key").sortWithinPartitions("key")
+    by_key = pieces.select("key", "first.*", "piece").repartition("key").sortWithinPartitions("key")
     between = by_key.mapInArrow(compare, "id long, copy long, start long, end long")
-    size = F.octet_length("piece")
-    copies = cuts.select("id", "copy", "start", (F.col("start") + size).alias("end"), "print").join(
+    copies = cuts.select("id", "copy", "start", "end", "print").join(
         distinct.where("n > 1").select("print", "first"), "print"
     )
     return between.union(copies.where(place != F.col("first")).select("id", "copy", "start", "end"))
