@@ -34,6 +34,32 @@ def char_shingler(k: int):
     return of
 
 
+def signatures(hashes: np.ndarray, sizes: np.ndarray, n: int) -> np.ndarray:
+    """MinHash signature of ``n`` values for each run of ``sizes`` shingle hashes, from one permutation.
+
+    The hashes of a line fall into ``n`` bins, and each bin keeps its lowest.
+    An empty bin takes the value of the next full one, scrambled by the
+    distance, so short lines compare like long ones.
+    """
+    lines = np.repeat(np.arange(len(sizes)) * n, sizes)
+    bins = ((hashes >> np.uint64(40)) % np.uint64(n)).astype(np.int64)
+    empty = np.uint64(2**64 - 1)
+    lowest = np.full(len(sizes) * n, empty, np.uint64)
+    np.minimum.at(lowest, lines + bins, arrays.mix(hashes, 1))
+    lowest = lowest.reshape(-1, n)
+    short = np.flatnonzero((lowest == empty).any(1))
+    given = lowest[short]
+    filled = given.copy()
+    for step in range(1, n):
+        bare = filled == empty
+        if not bare.any():
+            break
+        ahead = np.roll(given, -step, 1)
+        filled = np.where(bare & (ahead != empty), arrays.mix(ahead, step), filled)
+    lowest[short] = filled
+    return lowest
+
+
 def line_bands(lines: DataFrame, chars: int, bands: int, rows: int) -> DataFrame:
     """``(id, bands)``: a hash of every band of the MinHash signature of ``lines (id, text)``; no row for an empty line."""
 
@@ -45,11 +71,10 @@ def line_bands(lines: DataFrame, chars: int, bands: int, rows: int) -> DataFrame
                 full = np.flatnonzero(np.diff(first))
                 if not len(full):
                     continue
+                signature = signatures(hashes, np.diff(first)[full], bands * rows)
                 out = np.zeros((len(full), bands), np.uint64)
                 for i in range(bands * rows):
-                    odd = np.uint64((0x9E3779B97F4A7C15 * (2 * i + 1)) % 2**64 | 1)
-                    lowest = np.minimum.reduceat(hashes * odd, first[full])
-                    out[:, i // rows] = arrays.mix(out[:, i // rows] ^ lowest, i)
+                    out[:, i // rows] = arrays.mix(out[:, i // rows] ^ signature[:, i], i)
                 flat = pa.array(out.view(np.int64).ravel())
                 ends = pa.array(np.arange(len(full) + 1, dtype=np.int32) * bands)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[row + full]), pa.ListArray.from_arrays(ends, flat)], ["id", "bands"])
@@ -66,7 +91,7 @@ def document_lines(docs: DataFrame) -> DataFrame:
 def similar_lines(lines: DataFrame, similarity: float = 0.8, chars: int = CHARS, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``(id, component)`` of the lines that are similar to a different one."""
     prints = reliable_checkpoint(line_bands(lines, chars, bands, rows))
-    nodes = prints.select("id", F.explode("bands").alias("node")).distinct()
+    nodes = prints.dropDuplicates(["id"]).select("id", F.explode("bands").alias("node"))
     sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1")
     met = reliable_checkpoint(nodes.join(sizes, "node"))
     member = lambda c: F.struct(F.col(c).alias("id"), F.lit(0).cast("long").alias("copy"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from trifold.llm import arrays
 from trifold.llm.components import connected_components
+from trifold.llm.sieve import passes, sieve
 from trifold.session import reliable_checkpoint
 
 TREES = 12  # a pair at similarity 0.8 misses all first branches with probability 0.2 ** 12
@@ -150,7 +151,7 @@ def similar_pairs(sets: list[np.ndarray], share: float) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     both = np.zeros((n, n))
-    width = 8192
+    width = min(8192, max(1, int(shared.sum())))
     for at in range(0, int(shared.sum()), width):
         a, b = np.searchsorted(column, [at, at + width])
         has = np.zeros((n, width), np.float32)
@@ -176,18 +177,45 @@ def verified_links(lists: DataFrame, items: DataFrame, shingler, share: float) -
     members = lists.select(F.xxhash64("members").alias("grp"), F.explode("members").alias("m")).select(
         "grp", F.col("m.id").alias("id"), F.col("m.copy").alias("copy")
     )
-    texts = members.join(items.select("id", "copy", "text"), ["id", "copy"]).dropDuplicates(["grp", "id", "copy"])
+    wanted = sieve(members.select("id"))
+
+    def sift(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(passes(wanted.value, batch.column("id").fill_null(0).to_numpy())))
+
+    texts = items.select("id", "copy", "text").mapInArrow(sift, "id long, copy long, text string")
+    texts = members.join(texts, ["id", "copy"]).dropDuplicates(["grp", "id", "copy"])
 
     def run(batches):
-        for group in arrays.groups(batches, "grp"):
-            sets = [s for chunk in group.column("text").chunks for s in shingler(chunk)]
-            ids = group.column("id").to_numpy()
-            order = np.argsort(ids, kind="stable")
-            first = stars(similar_pairs([sets[i] for i in order], share))
-            a, b = ids[order], ids[order][first]
-            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
-
-    return texts.select("grp", "id", "text").repartition("grp").sortWithinPartitions("grp").mapInArrow(run, "a long, b long")
+        held, ids, sets = None, [], []
+        for batch in batches:
+            found = []
+            for key, name, values in zip(batch.column("grp").to_pylist(), batch.column("id").to_pylist(), shingler(batch.column("text"))):
+                if key != held:
+                    found += _group_links(ids, sets, share)
+                    held, ids, sets = key, [], []
+                ids.append(name)
+                sets.append(values)
+            yield _link_batch(found)
+        yield _link_batch(_group_links(ids, sets, share))
+
+    return texts.select("grp", "id", "text").repartition("grp").sortWithinPartitions("grp", "id").mapInArrow(run, "a long, b long")
+
+
+def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*links) if links else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _group_links(ids: list[int], sets: list[np.ndarray], share: float) -> list[tuple[int, int]]:
+    """Links from each member of a group to the first that it reaches inside."""
+    if len(ids) < 2:
+        return []
+    if len(ids) == 2:
+        both = np.sort(np.concatenate(sets), kind="stable")
+        equal = int((both[1:] == both[:-1]).sum())
+        return [(ids[1], ids[0])] if 0 < equal * 100 >= round(share * 100) * (len(both) - equal) else []
+    return [(ids[i], ids[j]) for i, j in enumerate(stars(similar_pairs(sets, share)).tolist()) if i != j]
 
 
 def link_similar(items: DataFrame, shingler, share: float = 0.8) -> DataFrame:
