@@ -20,14 +20,14 @@ ADJACENCY_ID = r"[^\s/,\[\]]+"
 
 # Whole-line shape of adjacency text, ``id/[...]``.  The list itself is checked
 # element by element, which stays linear on lists with many thousands of ids.
-_ADJACENCY_SHAPE = r"(?s)^" + ADJACENCY_ID + r"/\[.*\]$"
-_ADJACENCY_LIST = r"(?s)^[^/]*/\[(.*)\]$"
-_FIRST_NEIGHBOR = "^" + ADJACENCY_ID + "$"
-_LATER_NEIGHBOR = "^ *" + ADJACENCY_ID + "$"
+_ADJACENCY_SHAPE = r"(?s)^" + ADJACENCY_ID + r"/\[.*\]\z"
+_ADJACENCY_LIST = r"(?s)^[^/]*/\[(.*)\]\z"
+_FIRST_NEIGHBOR = "^" + ADJACENCY_ID + r"\z"
+_LATER_NEIGHBOR = "^ *" + ADJACENCY_ID + r"\z"
 
 # A count is a decimal integer with an optional sign, as an integer parser takes it.
-_SIGNED_DECIMAL = r"^[+-]?[0-9]+$"
-_UNSIGNED_DECIMAL = r"^[0-9]+$"
+_SIGNED_DECIMAL = r"^[+-]?[0-9]+\z"
+_UNSIGNED_DECIMAL = r"^[0-9]+\z"
 
 
 def tokens(value: Column) -> Column:

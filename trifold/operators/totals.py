@@ -55,7 +55,7 @@ def range_bounds(keys: DataFrame, rows: int, ranges: int) -> list:
     wanted = SAMPLES_PER_RANGE * ranges
     fraction = min(1.0, 2.0 * wanted / rows)
     sample = keys.where(F.col(keys.columns[0]).isNotNull()).sample(False, fraction, seed=17)
-    picked = sorted({r[0] for r in sample.limit(2 * wanted).collect()}, key=_order_key)
+    picked = sorted({r[0] for r in sample.collect()}, key=_order_key)
     bounds: list = []
     for i in range(1, ranges):
         if len(picked) < 2:

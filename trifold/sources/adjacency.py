@@ -50,7 +50,7 @@ def adjacency_text(adjacency: DataFrame) -> DataFrame:
     or ']') fails the job rather than corrupt the text.
     """
     bad = F.exists(
-        F.concat(F.array("id"), F.col("neighbors")), lambda x: ~x.rlike("^" + ADJACENCY_ID + "$")
+        F.concat(F.array("id"), F.col("neighbors")), lambda x: ~x.rlike("^" + ADJACENCY_ID + r"\z")
     )
     line = F.concat(F.col("id"), F.lit("/["), F.array_join(F.array_sort("neighbors"), ", "), F.lit("]"))
     message = F.concat(F.lit("adjacency text cannot hold an id in the row of "), F.col("id"))
