@@ -139,7 +139,8 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFram
     A document that only repeats earlier lines keeps an empty text.  Null
     texts stay null.
     """
-    drop = repeated_lines(docs, similarity).where("not kept").groupBy("doc_id").agg(F.collect_set("line_no").alias("_drop"))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_drop", i))
-    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(drop, "doc_id", "left").withColumn("text", text).drop("_drop").select(docs.columns)
+    extra = max(docs.columns, key=len) + "_"  # longer than any column, so it clashes with none
+    drop = repeated_lines(docs, similarity).where("not kept").groupBy("doc_id").agg(F.collect_set("line_no").alias(extra))
+    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(extra, i))
+    text = F.when(F.col(extra).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return docs.join(drop, "doc_id", "left").withColumn("text", text).select(docs.columns)
