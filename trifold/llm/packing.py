@@ -22,7 +22,8 @@ LENGTH = 4096
 OPEN = 64  # sequences that a task keeps open
 LEAST_CUT = 32  # tokens of room for which a piece is cut to fill a sequence
 TASKS_PER_MERGE = 64
-CACHED_WORDS = 600_000
+CACHED_WORDS = 900_000
+WORD_END = "</w>"  # how such a tokenizer marks the last token of a word
 
 _SCHEMA = "doc_id {id}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, task int"
 _NAMES = [c.split()[0] for c in _SCHEMA.split(", ")]
@@ -45,6 +46,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        tokens = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.last = np.zeros(max(tokens.values()) + 1, bool)
+        self.last[[i for token, i in tokens.items() if token.endswith(WORD_END)]] = True
 
     @classmethod
     def of(cls, path: str) -> "WordEncoder":
@@ -59,13 +63,32 @@ class WordEncoder:
         runs = text.replace("\n", " ").split(" ")
         new = [w for w in set(runs) if w not in known]
         if new:
-            if len(known) + len(new) > CACHED_WORDS:
+            if len(known) + 2 * len(new) > CACHED_WORDS:
                 known.clear()
                 new = list(set(runs))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = array("I", found.ids).tobytes()
+            self._learn(new)
         return b"".join([known[w] for w in runs])
 
+    def _learn(self, new: list[str]) -> None:
+        """Encode new words; those that differ by A-Z or a last full stop or comma share one encoding."""
+        known, stems = self.known, {}
+        for word in new:
+            stem = word.lower() if word.isascii() else word
+            tail = stem[-1:] if stem[-1:] in (".", ",") and stem[:-1].isalpha() else ""
+            stems[word] = stem[: len(stem) - len(tail)], tail
+        wanted = {s for pair in stems.values() for s in pair if s not in known}
+        letters = [s for s in wanted if s.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, np.uint32)
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) == len(letters):
+            data = ids.tobytes()
+            known.update((s, data[4 * a : 4 * b]) for s, a, b in zip(letters, [0, *ends.tolist()], ends.tolist()))
+        rest = [s for s in wanted if s not in known]
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+        for word, (stem, tail) in stems.items():
+            known[word] = known[stem] + known[tail] if tail else known[stem]
+
 
 class Packer:
     """Open sequences of one task.  A piece is ``(doc_id, start, ids, doc_tokens)``."""
