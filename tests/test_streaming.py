@@ -3,7 +3,10 @@
 import datetime as dt
 import os
 
+import pytest
+
 from tests.helpers import sorted_rows
+from trifold import jobs
 from trifold.plans.incremental import edge_history, incremental_triangle_total, merge_edge_batch
 from trifold.plans.report import triangle_report
 from trifold.streaming import jobs as ST
@@ -115,3 +118,18 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     first = sorted_rows(ST.closed_per_hour_stream(source(spark, src), *hours_args))
     forget_commit(os.path.join(home, "hckpt"), 1)
     assert sorted_rows(ST.closed_per_hour_stream(source(spark, src), *hours_args)) == first
+
+
+def test_stream_reads_a_file_and_a_folder_alike(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.001"
+    rows = spark.read.parquet(f"{source}/edge_pairs.parquet")
+    rows.repartition(3).write.parquet(f"{scratch}/edge_pairs.parquet")
+    one = jobs.streaming_edge_dedupe(spark, source).collect()
+    many = jobs.streaming_edge_dedupe(spark, scratch).collect()
+    assert len(one) > 0
+    assert sorted(one) == sorted(many)
+
+
+def test_missing_table_fails(spark, scratch):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        jobs.streaming_edge_dedupe(spark, scratch)

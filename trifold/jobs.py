@@ -349,16 +349,24 @@ def incremental_triangle_total(spark: SparkSession, tables_dir: str) -> DataFram
 
 # Streams.  The Parquet table is read as a file stream.
 
+def _table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """One table as a file stream, whether it is a single file or a folder of part files.
+
+    A plain path would have to be a folder; a pattern that matches just the
+    table takes both.  A missing table fails as it does in a batch read.
+    """
+    table(spark, tables_dir, name)
+    return spark.readStream.schema(schema).parquet(f"{tables_dir}/{name}.parque[t]")
+
+
 def edge_pairs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The crawl table read as a file stream."""
-    return (spark.readStream.schema(ST.EDGE_PAIRS_SCHEMA)
-            .option("pathGlobFilter", "edge_pairs.parquet").parquet(tables_dir))
+    return _table_stream(spark, tables_dir, "edge_pairs", ST.EDGE_PAIRS_SCHEMA)
 
 
 def count_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The count-text table read as a file stream."""
-    return (spark.readStream.schema(ST.LINES_SCHEMA)
-            .option("pathGlobFilter", "count_lines.parquet").parquet(tables_dir))
+    return _table_stream(spark, tables_dir, "count_lines", ST.LINES_SCHEMA)
 
 
 def streaming_edge_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
