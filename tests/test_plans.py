@@ -7,7 +7,15 @@ import pytest
 from tests.helpers import raw_from_text
 from trifold import jobs
 from trifold.operators.edges import distinct_edges
-from trifold.operators.triangles import closing_sets, triangle_list, triangles_per_vertex, triangles_by_min_vertex
+from trifold.operators.triangles import (
+    closing_sets,
+    degree_oriented_lists,
+    number_graph,
+    triangle_list,
+    triangles_by_min_vertex,
+    triangles_per_vertex,
+)
+from trifold.session import reliable_checkpoint
 
 
 def plan_of(df) -> str:
@@ -34,3 +42,15 @@ def test_hub_graph_finishes(spark, data_dir):
     rows = "\n".join(f"0 {i}\n{i} {i + 1}" for i in range(1, 3000))
     counts = triangles_by_min_vertex(distinct_edges(raw_from_text(spark, rows)))
     assert counts.agg({"triangles": "sum"}).collect()[0][0] == 2998
+
+
+def test_long_lists_are_searched_in_blocks(spark):
+    # Every two of 40 vertices are linked, so the first has 39 later neighbours.
+    pairs = "\n".join(f"{a} {b}" for a in range(40) for b in range(a))
+    edges = distinct_edges(raw_from_text(spark, pairs))
+    graph = number_graph(edges)
+    graph.lists = reliable_checkpoint(degree_oriented_lists(graph, block=4))
+    sizes = graph.lists.selectExpr("max(size(out))", "max(parts)", "sum(size(out))").first()
+    assert sizes[0] <= 12 and sizes[1] == 16 and sizes[2] == 780
+    counts = {r["id"]: r["triangles"] for r in triangles_per_vertex(edges).collect()}
+    assert counts == {str(v): 39 * 38 // 2 for v in range(40)}

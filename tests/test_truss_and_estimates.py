@@ -6,11 +6,14 @@ import random
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from tests.helpers import raw_from_pairs, simple_graph
 from trifold.operators.approx import approx_degree_quantiles, approx_graph_size, approx_triangle_total
 from trifold.operators.edges import distinct_edges
 from trifold.operators.triangles import triangle_total
 from trifold.operators.truss import max_truss, truss_decomposition
+from trifold.session import reliable_checkpoint
 
 
 def peel(edges):
@@ -69,7 +72,7 @@ def test_estimates_within_bounds(spark):
     raw = raw_from_pairs(spark, pairs + [(b, a) for a, b in pairs[:200]])
     edges = distinct_edges(raw)
     exact = triangle_total(edges).collect()[0]["total"]
-    est = approx_triangle_total(edges, pilot_fraction=0.2, exact_above=1.01).collect()[0]["estimate"]
+    est = approx_triangle_total(edges).collect()[0]["estimate"]
     assert abs(est - exact) <= 0.05 * exact
     size = approx_graph_size(raw).collect()[0]
     n_vertices = len({v for e in pairs for v in e})
@@ -92,6 +95,20 @@ def test_triangle_free_estimate_is_zero(spark):
     assert approx_triangle_total(edges).collect()[0]["estimate"] == 0.0
 
 
+def test_estimate_holds_when_one_edge_closes_every_triangle(spark):
+    leaves = spark.range(30_000).select(F.concat(F.lit("w"), "id").alias("w"))
+    pairs = leaves.select(F.lit("u").alias("src"), F.col("w").alias("dst")).union(leaves.select(F.lit("v"), "w"))
+    edges = reliable_checkpoint(distinct_edges(pairs.union(spark.createDataFrame([("u", "v")], pairs.schema))))
+    for seed in (1, 2, 3):
+        estimate = approx_triangle_total(edges, seed=seed).first()["estimate"]
+        assert abs(estimate - 30_000) <= 1_500
+
+
+def test_few_triangles_are_counted_exactly(spark):
+    pairs = [(f"s{a}", f"p{b}") for a in range(30) for b in range(30)] + [("s0", "s1")]
+    assert approx_triangle_total(distinct_edges(raw_from_pairs(spark, pairs))).first()["estimate"] == 30.0
+
+
 def test_per_vertex_estimates_within_bound(spark):
     from trifold.operators.approx import approx_triangles_per_vertex
     from trifold.operators.triangles import triangles_per_vertex

@@ -4,9 +4,9 @@
   merged map-side, so the raw table is read once and never shuffled.
 - Degree quantiles: exact degrees, then Greenwald-Khanna style quantile
   sketches instead of a sort.
-- Triangle total: a Bernoulli sample of edges with the exact triangle support
-  of each sampled edge (Horvitz-Thompson), at a rate chosen from a pilot
-  sample; where that rate would be high, the exact count is cheaper.
+- Triangle total: a Bernoulli sample of the probes of the degree-ordered
+  search, each of which finds few triangles, at a rate that grows until the
+  error is small enough.
 """
 
 from __future__ import annotations
@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trifold.operators.edges import drop_self_loops, vertex_degrees
-from trifold.operators.triangles import probe_closures, triangle_total, triangles_per_vertex
-from trifold.session import reliable_checkpoint
+from trifold.operators.triangles import number_graph, numbered_closing_sets, triangles_per_vertex
 
 # Log2 of the register count of the HLL sketches: 2^16 registers give a
 # relative standard error of about 0.4%.
 SKETCH_LG_K = 16
 # Rank accuracy of the quantile sketch: rank error at most 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Probes of the largest size that a sample may miss; more escape it with a
+# probability under exp(-10).
+UNSEEN = 10
 
 
 def approx_graph_size(raw: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -60,66 +62,35 @@ def approx_degree_quantiles(edges: DataFrame) -> DataFrame:
     )
 
 
-def _unit_hash(*cols: str, seed: int) -> F.Column:
-    """A uniform number in [0, 1) from the hash of ``cols`` and ``seed``."""
-    h = F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))
-    return F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
+def approx_triangle_total(edges: DataFrame, target_rse: float = 0.01, first_rate: float = 1 / 64, seed: int = 7) -> DataFrame:
+    """``(estimate)``: the number of triangles, estimated from a sample of the search's probes.
 
-
-def sampled_edge_support(edges: DataFrame, fraction: float, seed: int = 7) -> DataFrame:
-    """``(lo, hi, support)`` for a Bernoulli sample of edges with rate ``fraction``.
-
-    ``support`` is the exact number of common neighbours of the two ends,
-    found by :func:`probe_closures` from the end of lower degree.
-    """
-    sample = edges.where(_unit_hash("lo", "hi", seed=seed) < fraction)
-    closed = probe_closures(sample, edges)
-    return closed.groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("support"))
-
-
-def _support_sums(support: DataFrame) -> tuple[float, float]:
-    row = support.agg(
-        F.sum("support").cast("double").alias("s1"),
-        F.sum(F.col("support") * F.col("support")).cast("double").alias("s2"),
-    ).collect()[0]
-    return row["s1"] or 0.0, row["s2"] or 0.0
-
-
-def approx_triangle_total(
-    edges: DataFrame,
-    target_rse: float = 0.012,
-    pilot_fraction: float = 0.02,
-    exact_above: float = 0.3,
-    seed: int = 7,
-) -> DataFrame:
-    """``(estimate)``: the number of triangles, estimated from an edge sample.
-
-    Each triangle has three edges, so ``T = sum(support) / 3``; a sample at
-    rate ``p`` estimates it by ``sum(support) / (3p)`` with relative variance
-    ``(1 - p) / p * S2 / S1^2`` (``S1``, ``S2``: sums of supports and of their
-    squares over all edges).  A small pilot sample estimates ``S1`` and
-    ``S2``, which give the rate needed for ``target_rse``.  When that rate is
-    above ``exact_above`` the exact degree-ordered count is cheaper and is
-    returned instead; so is a graph whose pilot sees no triangle, so a
-    triangle-free graph always gives exactly 0.  After the sampled round the
-    error is measured again and the rate raised while it is too large.
-    Only a few sums ever reach the driver.
+    The degree-ordered search finds each triangle in one probe, and no probe
+    finds more than a block of an out-list holds, however many triangles
+    share an edge.  Probes sampled at rate ``p`` that find ``c`` triangles
+    each give ``sum(c) / p`` with a relative standard error of
+    ``sqrt((1 - p) * sum(c^2)) / sum(c)``.  ``UNSEEN`` probes of the largest
+    possible size are added to ``sum(c^2)`` for large ones that the sample
+    may have missed.  The rate grows until the error is at most
+    ``target_rse``; at rate 1 it is 0 and the estimate exact, which is where
+    graphs with few or no triangles end.  Only sums reach the driver.
     """
-    pilot = reliable_checkpoint(sampled_edge_support(edges, pilot_fraction, seed))
-    s1, s2 = _support_sums(pilot)
-    fraction = 1.0
-    if s1 > 0:
-        total1, total2 = s1 / pilot_fraction, s2 / pilot_fraction
-        fraction = min(1.0, 1.5 * total2 / (total2 + target_rse * target_rse * total1 * total1))
-    while fraction < exact_above:
-        support = reliable_checkpoint(sampled_edge_support(edges, fraction, seed + 1))
-        s1, s2 = _support_sums(support)
-        if s1 > 0 and math.sqrt((1.0 - fraction) * s2) / s1 <= target_rse:
-            return support.agg(
-                (F.coalesce(F.sum("support"), F.lit(0)).cast("double") / F.lit(3.0 * fraction)).alias("estimate")
-            )
-        fraction *= 4
-    return triangle_total(edges).select(F.col("total").cast("double").alias("estimate"))
+    graph = number_graph(edges)
+    rate = first_rate
+    while True:
+        found = numbered_closing_sets(graph, rate, seed).groupBy("u", "v", "part").agg(F.sum(F.size("common")).cast("double").alias("c"))
+        total, squares = found.agg(F.coalesce(F.sum("c"), F.lit(0.0)), F.coalesce(F.sum(F.col("c") * F.col("c")), F.lit(0.0))).first()
+        if rate == 1:
+            break
+        longest = graph.lists.agg(F.max(F.size("out"))).first()[0] or 0
+        squares += UNSEEN * longest**2
+        if total and math.sqrt((1 - rate) * squares) <= target_rse * total:
+            break
+        # The share of probes that would do, by this sample, with some to spare.
+        spread = 1.5 * squares * rate / (target_rse * total) ** 2 if total else 1.0
+        rate = max(4 * rate, spread / (1 + spread))
+        rate, seed = (1.0 if rate > 0.5 else rate), seed + 1
+    return edges.sparkSession.range(1).select(F.lit(total / rate).alias("estimate"))
 
 
 def approx_triangles_per_vertex(edges: DataFrame) -> DataFrame:

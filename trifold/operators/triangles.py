@@ -14,7 +14,8 @@ still follows id order.  The rows of :func:`closing_sets` carry
 ``(u, v, common)`` with ``common`` the third corners closed by edge
 ``u -> v``.  Every report is an aggregate over
 those rows, so triangles are counted without first materialising one row per
-triangle where that is avoidable.  Meanings that depend on id order, such as
+triangle where that is avoidable.  Long lists are kept in blocks, so that the
+work of one vertex spreads over many tasks.  Meanings that depend on id order, such as
 crediting a triangle to its smallest id, are restored in the aggregates.
 """
 
@@ -31,9 +32,9 @@ from trifold.operators.totals import running_aggregate
 from trifold.session import reliable_checkpoint
 
 
-# A vertex table with at most this many rows is broadcast to the edges; a
-# larger one is joined with a shuffle.  About 100 bytes per vertex.
-BROADCAST_VERTICES = 1_000_000
+# Neighbours in one block of an out-list.  Blocks are dealt by hash, so one may
+# be somewhat larger than planned.
+LIST_BLOCK = 1024
 
 
 @dataclass
@@ -44,19 +45,17 @@ class NumberedGraph:
     with ``a < b`` the numbers of ``lo < hi`` and ``da``, ``db`` their degrees.
     Numbers keep the order of ids, so comparisons of numbers are comparisons
     of ids, while lists, joins and set operations work on 8-byte longs.
+    ``ends`` is the sum of all degrees.
     """
 
     vertices: DataFrame
     edges: DataFrame
-    broadcastable: bool
+    ends: int
     lists: DataFrame | None = None
 
-    def vertex_side(self) -> DataFrame:
-        return F.broadcast(self.vertices) if self.broadcastable else self.vertices
-
     def ids_of(self, df: DataFrame, vid: str, as_name: str) -> DataFrame:
         """Replace the number column ``vid`` of ``df`` with the id column ``as_name``."""
-        names = self.vertex_side().select(F.col("vid").alias(vid), F.col("id").alias(as_name))
+        names = self.vertices.select(F.col("vid").alias(vid), F.col("id").alias(as_name))
         return df.join(names, vid).drop(vid)
 
 
@@ -74,58 +73,81 @@ def number_graph(edges: DataFrame) -> NumberedGraph:
     A vertex's number is its rank in id order, computed with the range and
     offset running count of :func:`trifold.operators.totals.running_aggregate`,
     so no step sorts all vertices in one task.  The vertex table is written
-    once; it is broadcast only when its row count is at most
-    ``BROADCAST_VERTICES``, and the edge table is never the broadcast side.
+    once, and Spark chooses the joins by its size in bytes.
     """
     key = id(edges)
     if key in _RECENT and _RECENT[key][0] is edges:
         _RECENT.move_to_end(key)
         return _RECENT[key][1]
     degrees = reliable_checkpoint(vertex_degrees(edges).withColumn("_one", F.lit(1).cast("bigint")))
-    n = degrees.count()
+    n, ends = degrees.agg(F.count("*"), F.coalesce(F.sum("degree"), F.lit(0))).first()
     ranked = running_aggregate(degrees, "id", "_one", "vid", checkpointed=True, rows=n)
     vertices = reliable_checkpoint(ranked.select("id", F.col("vid").cast("bigint").alias("vid"), "degree"))
-    graph = NumberedGraph(vertices, edges, n <= BROADCAST_VERTICES)
-    side = graph.vertex_side()
     numbered = (
         edges.select("lo", "hi")
-        .join(side.select(F.col("id").alias("lo"), F.col("vid").alias("a"), F.col("degree").alias("da")), "lo")
-        .join(side.select(F.col("id").alias("hi"), F.col("vid").alias("b"), F.col("degree").alias("db")), "hi")
+        .join(vertices.select(F.col("id").alias("lo"), F.col("vid").alias("a"), F.col("degree").alias("da")), "lo")
+        .join(vertices.select(F.col("id").alias("hi"), F.col("vid").alias("b"), F.col("degree").alias("db")), "hi")
     )
-    result = NumberedGraph(vertices, numbered, graph.broadcastable)
+    result = NumberedGraph(vertices, numbered, ends)
     _RECENT[key] = (edges, result)
     while len(_RECENT) > _RECENT_SIZE:
         _RECENT.popitem(last=False)
     return result
 
 
-def degree_oriented_lists(graph: NumberedGraph) -> DataFrame:
-    """``(u, out)``: each vertex's neighbours of higher (degree, id) rank, as numbers."""
+def degree_oriented_lists(graph: NumberedGraph, block: int = LIST_BLOCK) -> DataFrame:
+    """``(u, parts, part, out, last)``: each vertex's neighbours of higher (degree, id) rank, as numbers.
+
+    A list comes in ``parts`` blocks of about ``block`` neighbours, dealt by
+    hash; ``last`` is the highest-ranked neighbour of a block.  A vertex of
+    degree ``d`` has at most ``ends / d`` neighbours of its degree or more,
+    so the number of blocks follows from the degree alone.
+    """
     forward = F.col("da") <= F.col("db")
-    oriented = graph.edges.select(
-        F.when(forward, F.col("a")).otherwise(F.col("b")).alias("u"),
-        F.when(forward, F.col("b")).otherwise(F.col("a")).alias("v"),
+    pick = lambda x, y, name: F.when(forward, F.col(x)).otherwise(F.col(y)).alias(name)
+    oriented = graph.edges.select(pick("a", "b", "u"), pick("b", "a", "v"), pick("da", "db", "du"), pick("db", "da", "dv"))
+    longest = F.least(F.col("du"), F.lit(graph.ends) / F.col("du"))
+    parts = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(longest / block, F.lit(1.0))))).cast("int")
+    dealt = oriented.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("v"), "parts").cast("int"))
+    return dealt.groupBy("u", "parts", "part").agg(
+        F.collect_list("v").alias("out"), F.max(F.struct("dv", "v"))["v"].alias("last")
     )
-    return oriented.groupBy("u").agg(F.collect_list("v").alias("out"))
 
 
-def numbered_closing_sets(graph: NumberedGraph) -> DataFrame:
-    """``(u, v, common)`` in vertex numbers; see :func:`closing_sets`."""
+def numbered_closing_sets(graph: NumberedGraph, rate: float = 1.0, seed: int = 0) -> DataFrame:
+    """``(u, v, part, common)`` in vertex numbers; see :func:`closing_sets`.
+
+    Every block of ``u`` travels to the members of every block of ``u``, from
+    a task of its own for each pair of blocks.  Block counts are powers of
+    two, so a block only meets the blocks of ``v`` that can hold the same
+    numbers.  The last member of a block has no later one in it to close a
+    triangle with, which spares hubs most of their probes.  With a ``rate``
+    below 1 only that share of the probes, chosen by hash, is sent.
+    """
     if graph.lists is None:
         graph.lists = reliable_checkpoint(degree_oriented_lists(graph))
     lists = graph.lists
-    probes = lists.select("u", F.col("out").alias("out_u"), F.explode("out").alias("v"))
-    targets = lists.select(F.col("u").alias("v"), F.col("out").alias("out_v"))
-    closed = probes.join(targets, "v").select(
-        "u", "v", F.array_intersect("out_u", "out_v").alias("common")
+    members = lists.select("u", F.col("part").alias("from"), F.col("out").alias("members"))
+    carried = lists.select(
+        "u", "parts", "part", F.col("out").alias("out_u"), "last", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("from")
+    )
+    probes = members.join(carried, ["u", "from"]).select("u", "parts", "part", "out_u", "last", F.explode("members").alias("v"))
+    probes = probes.where(F.col("v") != F.col("last"))
+    if rate < 1:
+        probes = probes.where(F.pmod(F.xxhash64("u", "v", "part", F.lit(seed)), F.lit(1 << 30)) < int(rate * (1 << 30)))
+    targets = lists.select(F.col("u").alias("v"), F.col("parts").alias("parts_v"), F.col("part").alias("part_v"), F.col("out").alias("out_v"))
+    may_share = F.pmod(F.col("part") - F.col("part_v"), F.least("parts", "parts_v")) == 0
+    closed = probes.join(targets, "v").where(may_share).select(
+        "u", "v", "part", F.array_intersect("out_u", "out_v").alias("common")
     )
     return closed.where(F.size("common") > 0)
 
 
 def closing_sets(edges: DataFrame) -> DataFrame:
-    """``(u, v, common)`` in vertex numbers, for every oriented edge that closes triangles.
+    """``(u, v, part, common)`` in vertex numbers, for every oriented edge that closes triangles.
 
-    Each triangle appears in exactly one row, as one member of ``common``.
+    Each triangle appears in exactly one row, as one member of ``common``;
+    an edge between long lists can have several rows.
     The lists are written once to the shared folder: both sides of the join
     read them, and otherwise each side would recompute the degrees, the
     degree joins and the list aggregate.
@@ -279,8 +301,6 @@ def probe_closures(probes: DataFrame, edges: DataFrame, degrees: DataFrame | Non
     if degrees is None:
         degrees = vertex_degrees(edges)
     degrees = reliable_checkpoint(degrees)
-    if degrees.count() <= BROADCAST_VERTICES:
-        degrees = F.broadcast(degrees)
     ranked = (
         probes.select("lo", "hi")
         .join(degrees.select(F.col("id").alias("lo"), F.col("degree").alias("_dlo")), "lo", "left")
