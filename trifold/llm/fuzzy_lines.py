@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trifold.llm import arrays
 from trifold.llm.components import connected_components
+from trifold.llm.sieve import passes, sieve
 from trifold.llm.similar_sets import LEAF, groups_of_the_rest, verified_links
 from trifold.session import reliable_checkpoint
 
@@ -82,6 +84,23 @@ def line_bands(lines: DataFrame, chars: int, bands: int, rows: int) -> DataFrame
     return lines.select("id", "text").mapInArrow(run, "id long, bands array<long>")
 
 
+def shared_bands(prints: DataFrame) -> DataFrame:
+    """``(id, node, hub)``: the bands of ``prints (id, bands)`` that different lines share, with the lowest such line."""
+    ends = prints.select("id", F.explode("bands").alias("node")).groupBy("node").agg(F.min("id").alias("hub"), F.max("id").alias("top"))
+    shared = reliable_checkpoint(ends.where("hub < top").select("node", "hub"))
+    known = sieve(shared.select("node"))
+
+    def sift(batches):
+        for batch in batches:
+            bands = batch.column("bands")
+            nodes = bands.flatten().to_numpy()
+            hit = np.flatnonzero(passes(known.value, nodes))
+            ids = batch.column("id").take(pc.list_parent_indices(bands).take(pa.array(hit)))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(nodes[hit])], ["id", "node"])
+
+    return prints.mapInArrow(sift, "id long, node long").distinct().join(shared, "node")
+
+
 def document_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no, id, text)``: the lines of every text, split at LF; ``id`` is a 64-bit hash, equal for equal lines."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
@@ -91,9 +110,8 @@ def document_lines(docs: DataFrame) -> DataFrame:
 def similar_lines(lines: DataFrame, similarity: float = 0.8, chars: int = CHARS, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``(id, component)`` of the lines that are similar to a different one."""
     prints = reliable_checkpoint(line_bands(lines, chars, bands, rows))
-    nodes = prints.dropDuplicates(["id"]).select("id", F.explode("bands").alias("node"))
-    sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1")
-    met = reliable_checkpoint(nodes.join(sizes, "node"))
+    met = reliable_checkpoint(shared_bands(prints))
+    met = met.join(met.groupBy("node").agg(F.count("*").alias("n")), "node")
     member = lambda c: F.struct(F.col(c).alias("id"), F.lit(0).cast("long").alias("copy"))
     small = met.where(F.col("n") <= LEAF).groupBy("node").agg(F.sort_array(F.collect_set("id")).alias("ids"))
     large = met.where(F.col("n") > LEAF)
