@@ -87,9 +87,9 @@ def approx_triangle_total(edges: DataFrame, target_rse: float = 0.01, first_rate
         if total and math.sqrt((1 - rate) * squares) <= target_rse * total:
             break
         # The share of probes that would do, by this sample, with some to spare.
-        spread = 1.5 * squares * rate / (target_rse * total) ** 2 if total else 1.0
-        rate = max(4 * rate, spread / (1 + spread))
-        rate, seed = (1.0 if rate > 0.5 else rate), seed + 1
+        odds = 1.5 * squares * rate / (target_rse * total) ** 2 if total else math.inf
+        needed = max(4 * rate, 1 / (1 + 1 / odds))
+        rate, seed = (needed if needed < 0.5 else 1), seed + 1
     return edges.sparkSession.range(1).select(F.lit(total / rate).alias("estimate"))
 
 
