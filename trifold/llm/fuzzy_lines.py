@@ -31,7 +31,7 @@ def char_shingler(k: int):
         for _, data, offsets in arrays.text_slices(column):
             hashes, first = arrays.char_shingles(data, offsets, k)
             for a, b in zip(first[:-1], first[1:]):
-                yield np.unique(hashes[a:b])
+                yield arrays.distinct(hashes[a:b])
 
     return of
 
@@ -44,10 +44,10 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray, n: int) -> np.ndarray:
     distance, so short lines compare like long ones.
     """
     lines = np.repeat(np.arange(len(sizes)) * n, sizes)
-    bins = ((hashes >> np.uint64(40)) % np.uint64(n)).astype(np.int64)
+    bins = ((hashes & np.uint64(2**32 - 1)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)  # low bits; high ones order
     empty = np.uint64(2**64 - 1)
     lowest = np.full(len(sizes) * n, empty, np.uint64)
-    np.minimum.at(lowest, lines + bins, arrays.mix(hashes, 1))
+    np.minimum.at(lowest, lines + bins, hashes)
     lowest = lowest.reshape(-1, n)
     short = np.flatnonzero((lowest == empty).any(1))
     given = lowest[short]

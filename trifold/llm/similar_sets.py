@@ -30,6 +30,8 @@ DENSE = 0.7  # average agreement with its smallest set that makes a large node a
 DENSE_TREES = 4  # trees in which such clusters are compared
 LEAF = 256  # documents that are compared exhaustively together
 
+_ORDERS = np.random.default_rng(11).integers(1, 2**63, TREES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 
 def word_shingles(k: int) -> Callable[[pa.Array], Iterator[np.ndarray]]:
     """Shingler for texts: the distinct hashed runs of ``k`` lower-cased words of each text."""
@@ -38,14 +40,17 @@ def word_shingles(k: int) -> Callable[[pa.Array], Iterator[np.ndarray]]:
         for _, data, offsets in arrays.text_slices(column):
             _, _, hashes, first = arrays.words(data, offsets)
             for a, b in zip(first[:-1], first[1:]):
-                yield np.unique(arrays.shingles(hashes[a:b], k))
+                yield arrays.distinct(arrays.shingles(hashes[a:b], k))
 
     return of
 
 
 def minwise(values: np.ndarray, n: int) -> list[int]:
-    """``n`` minwise tokens of a set, as signed 64-bit integers."""
-    return [int(arrays.mix(values, 1 + i).min().view(np.int64)) for i in range(n)]
+    """``n`` minwise tokens of a set, as signed 64-bit integers.
+
+    The values are hashes already, so a product with an odd number orders them anew.
+    """
+    return [int((values * odd).min().view(np.int64)) for odd in _ORDERS[:n]]
 
 
 def set_prints(items: DataFrame, shingler, tokens: int = TREES) -> DataFrame:
