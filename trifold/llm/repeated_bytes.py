@@ -24,7 +24,7 @@ from trifold.session import reliable_checkpoint
 LENGTH = 100
 GRAM = 24  # bytes of a minimizer
 FIRST = 7  # symbols of 9 bits that fit one integer, by which suffixes are sorted first
-INDEX_BYTES = 1 << 21  # text that is indexed at once, unless one key has more
+INDEX_BYTES = 1 << 18  # text that is indexed at once, unless one key has more; small indexes stay in the cache
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,11 +54,12 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return grams[place[starts]], starts, ends
 
 
-def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes in order, and whether each differs from the one before in its first ``FIRST`` symbols.
+def suffix_order(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes ordered by ``length`` symbols or more, and whether each differs from the one before in its first ``FIRST``.
 
     Symbols are bytes plus 1.  Every piece of ``text`` ends with a 0, which is
-    smaller than any byte and differs from all other ends.
+    smaller than any byte and differs from all other ends.  Each round doubles
+    the compared width and only moves suffixes that are still tied.
     """
     n = len(text)
     padded = np.append(text, np.zeros(FIRST, text.dtype)).astype(np.uint64)
@@ -66,18 +67,21 @@ def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for i in range(FIRST):
         open_ &= padded[i : i + n] != 0
         key = key << np.uint64(9) | np.where(open_, padded[i : i + n], 0).astype(np.uint64)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     new = np.ones(n, bool)
     new[1:] = (key[order][1:] != key[order][:-1]) | ~open_[order][1:]
-    first, width = new, FIRST
-    while not new.all():
-        rank = np.empty(n + 1, np.int64)
+    first, width = new.copy(), FIRST
+    rank = np.zeros(n + 1, np.int64)
+    while width < length:
+        tied = np.flatnonzero(~new | ~np.append(new[1:], True))
+        if not len(tied):
+            break
         rank[order] = np.cumsum(new)
-        rank[n] = 0
-        both = rank[:n] * (n + 1) + rank[np.minimum(np.arange(n) + width, n)]
-        order = np.argsort(both, kind="stable")
-        new = np.ones(n, bool)
-        new[1:] = both[order][1:] != both[order][:-1]
+        moved = order[tied]
+        both = rank[moved] * (n + 1) + rank[np.minimum(moved + width, n)]
+        by = np.argsort(both)
+        order[tied], both = moved[by], both[by]
+        new[tied[1:]] |= both[1:] != both[:-1]
         width *= 2
     return order, first
 
@@ -90,7 +94,7 @@ def shared_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     that appears in a round parts suffixes that share just as many bytes as
     that round's strings less one.  Only intervals with a new border go on.
     """
-    order, parted = suffix_order(text)
+    order, parted = suffix_order(text, length)
     n = len(order)
     place = np.empty(n, np.int64)
     place[order] = np.arange(n)
