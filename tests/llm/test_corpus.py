@@ -22,7 +22,7 @@ from trifold.llm.page_text import page_text
 from trifold.llm.repeated_bytes import later_windows, without_repeats
 from trifold.llm.section_tokens import byte_encoder, section_token_counts, tokens_by_section
 from trifold.llm.sharding import byte_shards
-from trifold.llm.similar_sets import near_copy_groups
+from trifold.llm.similar_sets import candidate_groups, groups_of_the_rest, near_copy_groups
 from trifold.llm.vector_search import nearest_vectors
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "sy", "té") for b in ("dan", "fer", "gol", "hix", "pum", "vot")]
@@ -99,6 +99,20 @@ def test_large_cluster_of_near_copies_is_one_group(spark):
     assert [r.component_id for r in found] == [0]
 
 
+@pytest.mark.parametrize("own", [4, 1])
+def test_sets_that_meet_only_in_large_nodes_are_all_compared(spark, own):
+    """The first ``own`` tokens differ; by the others all sets meet, in sparse or in dense nodes."""
+    rows = [(i, 0, [1000 * i + t if t < own or t < 4 and i % 2 else t for t in range(12)]) for i in range(600)]
+    groups, clusters = candidate_groups(spark.createDataFrame(rows, "id long, copy long, tokens array<long>"))
+    linked = spark.createDataFrame([], "id long, component long")
+    met = np.eye(600, dtype=bool)
+    for found in [groups, *(groups_of_the_rest(c, linked) for c in clusters)]:
+        for r in found.collect():
+            ids = [m.id for m in r.members]
+            met[np.ix_(ids, ids)] = True
+    assert met.all()
+
+
 def test_fuzzy_lines_keep_the_first(spark, empty):
     line = prose(6, 40)
     rows = [(1, f"{line}\nfirst"), (2, f"second\n{line[:-1]}!\n\nfirst"), (3, None), (4, "")]

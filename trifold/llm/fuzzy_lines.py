@@ -112,7 +112,7 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8, chars: int = CHARS,
     prints = reliable_checkpoint(line_bands(lines, chars, bands, rows))
     met = reliable_checkpoint(shared_bands(prints))
     met = met.join(met.groupBy("node").agg(F.count("*").alias("n")), "node")
-    member = lambda c: F.struct(F.col(c).alias("id"), F.lit(0).cast("long").alias("copy"))
+    member = F.struct("id", F.lit(0).cast("long").alias("copy"))
     small = met.where(F.col("n") <= LEAF).groupBy("node").agg(F.sort_array(F.collect_set("id")).alias("ids"))
     large = met.where(F.col("n") > LEAF)
     part = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("n") / (LEAF // 2)))
@@ -123,7 +123,7 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8, chars: int = CHARS,
     shingler = char_shingler(chars)
     reach = connected_components(verified_links(as_members(groups), items, shingler, similarity))
     if not large.isEmpty():
-        rest = groups_of_the_rest(large.select("node", member("id").alias("member"), member("hub").alias("hub")), reach)
+        rest = groups_of_the_rest(large.select("node", member.alias("member")), reach)
         more = verified_links(rest, items, shingler, similarity)
         reach = connected_components(reach.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     return reach

@@ -24,10 +24,9 @@ from trifold.llm.sieve import passes, sieve
 from trifold.session import reliable_checkpoint
 
 TREES = 12  # a pair at similarity 0.8 misses all first branches with probability 0.2 ** 12
-BRANCHES = 2  # further tokens by which a large node branches
-LEVELS = 3
+LEVELS = 3  # tokens on which the sets of a node agree at most
 DENSE = 0.7  # average agreement with its smallest set that makes a large node a cluster of near copies
-DENSE_TREES = 4  # trees in which such clusters are compared
+HUB_TREES = 4  # trees in which clusters are linked through their hubs, before the rest of every cluster is compared
 LEAF = 256  # documents that are compared exhaustively together
 
 _ORDERS = np.random.default_rng(11).integers(1, 2**63, TREES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -80,11 +79,13 @@ def candidate_groups(sets: DataFrame, leaf: int = LEAF, trees: int = TREES) -> t
 
     ``sets`` has ``id``, ``copy`` and ``tokens``.  A large node whose sets
     agree on average on ``DENSE`` of all tokens with its smallest set, the hub, is
-    a cluster of near copies that no further token would part.  It is dealt
-    into groups that each hold the hub and ``leaf / 2`` others, in
-    ``DENSE_TREES`` trees, each time anew; other large nodes branch on.
-    The clusters ``(node, member, hub)`` are returned too, for
-    ``groups_of_the_rest``.
+    a cluster of near copies that no further token would part.  Other large
+    nodes branch by every later token, so each choice of tokens is one node,
+    and those of the last level are clusters as well.  Clusters of
+    ``HUB_TREES`` trees are dealt into groups that each hold the hub and
+    ``leaf / 2`` others, which links most of their sets.  The clusters
+    ``(node, member)`` of all trees are returned too; ``groups_of_the_rest``
+    completes them, so sets that meet in any cluster are fully compared.
     """
     member = F.struct("id", "copy").alias("member")
     nodes = sets.select(member, "tokens", F.posexplode("tokens").alias("at", "token")).select(
@@ -104,34 +105,40 @@ def candidate_groups(sets: DataFrame, leaf: int = LEAF, trees: int = TREES) -> t
         density = large.join(hubs, "node").groupBy("node").agg(F.avg(alike).alias("alike"), F.first("hub.member").alias("hub"))
         judged = large.join(density, "node")
         last = F.lit(level == LEVELS - 1)
-        dealt = judged.where((last | (F.col("alike") >= DENSE)) & (F.col("tree") < DENSE_TREES))
-        clusters.append(dealt.select("node", "member", "hub"))
+        cluster = reliable_checkpoint(_different(judged.where(last | (F.col("alike") >= DENSE))))
+        clusters.append(cluster.select("node", "member"))
         part = F.pmod(F.xxhash64("member", "node"), F.ceil(F.col("n") / (leaf // 2)))
         found.append(
-            dealt.groupBy("node", part.alias("part"))
+            cluster.where(F.col("tree") < HUB_TREES).groupBy("node", part.alias("part"))
             .agg(F.array_sort(F.array_union(F.collect_set("member"), F.array(F.min("hub")))).alias("members"))
             .select("members")
         )
-        steps = F.explode(F.transform(F.sequence(F.lit(1), F.lit(BRANCHES)), lambda i: (F.col("at") + i) % trees))
-        nodes = judged.where(F.col("alike") < DENSE).select("member", "tokens", "tree", "node", steps.alias("at")).select(
+        open_ = judged.where((F.col("alike") < DENSE) & (F.col("at") < trees - 1))
+        nodes = open_.select("member", "tokens", "tree", "node", F.explode(F.sequence(F.col("at") + 1, F.lit(trees - 1))).alias("at")).select(
             "member", "tokens", "tree", "at", F.xxhash64("node", "at", F.element_at("tokens", F.col("at") + 1)).alias("node")
         )
     return reduce(DataFrame.union, found).where(F.size("members") > 1).distinct(), clusters
 
 
+def _different(cluster: DataFrame) -> DataFrame:
+    """``cluster`` without the nodes that hold the same members as another; the one of the lowest tree stays."""
+    total = F.sum(F.xxhash64("member").cast("decimal(38,0)"))
+    nodes = cluster.groupBy("node").agg(F.min("tree").alias("tree"), F.count("*").alias("size"), total.alias("total"))
+    return cluster.join(nodes.groupBy("size", "total").agg(F.min_by("node", F.struct("tree", "node")).alias("node")).select("node"), "node")
+
+
 def groups_of_the_rest(cluster: DataFrame, reach: DataFrame, leaf: int = LEAF) -> DataFrame:
-    """``(members)``: groups in which every set of a cluster that its hub does not reach meets all others.
+    """``(members)``: groups in which every set of a cluster outside its largest component meets all others.
 
-    ``reach (id, component)`` holds what is linked so far.  The unreached sets
-    of a cluster and all its sets are cut into blocks, and each pair of blocks
-    is a group; few sets stay unreached, so the groups are about as many as
-    the blocks of the cluster.
+    ``cluster`` has ``node`` and ``member``, and ``reach (id, component)``
+    holds what is linked so far.  The sets outside and all sets of a cluster
+    are cut into blocks, and each pair of blocks is a group; where few sets
+    stay outside, the groups are about as many as the blocks of the cluster.
     """
-    of = lambda name: reach.select(F.col("id").alias(f"{name}_id"), F.col("component").alias(f"{name}_component"))
-    rows = cluster.withColumns({"member_id": F.col("member.id"), "hub_id": F.col("hub.id")})
-    rows = rows.join(of("member"), "member_id", "left").join(of("hub"), "hub_id", "left")
-    apart = F.coalesce("member_component", "member_id") != F.coalesce("hub_component", "hub_id")
-    rows = reliable_checkpoint(rows.select("node", "member", apart.alias("apart")))
+    rows = cluster.select("node", "member", F.col("member.id").alias("id")).join(reach, "id", "left")
+    rows = reliable_checkpoint(rows.select("node", "member", F.coalesce("component", "id").alias("component")))
+    common = rows.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg(F.max_by("component", F.struct("n", "component")).alias("common"))
+    rows = rows.join(common, "node").select("node", "member", (F.col("component") != F.col("common")).alias("apart"))
     blocks = lambda n: F.ceil(n / (leaf // 2)).cast("int")
     sizes = rows.groupBy("node").agg(blocks(F.count_if("apart")).alias("rest"), blocks(F.count("*")).alias("all")).where("rest > 0")
     rows = rows.join(sizes, "node")
