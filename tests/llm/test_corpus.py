@@ -125,6 +125,14 @@ def test_fuzzy_lines_keep_the_first(spark, empty):
     assert repeated_lines(empty).count() == 0
 
 
+def test_fuzzy_lines_link_changes_in_the_middle(spark):
+    line = "the quick brown fox jumps over the lazy dog near the old river bank"
+    long = f"{line} while seven grey geese cross the wide meadow and settle by the water mill"
+    rows = [(1, line), (2, line.replace("lazy", "lady")), (3, long.upper()), (4, long.upper().replace("GREY", "WHITE"))]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.first_doc_id for r in found} == {1: 1, 2: 1, 3: 3, 4: 3}
+
+
 def removed(texts: dict, length: int) -> dict:
     seen, out = set(), {}
     for i in sorted(texts):

@@ -20,7 +20,7 @@ from trifold.llm.sieve import passes, sieve
 from trifold.llm.similar_sets import LEAF, groups_of_the_rest, verified_links
 from trifold.session import reliable_checkpoint
 
-CHARS = 9
+CHARS = 5  # a changed letter costs as many shingles, so short ones keep lines of 50 characters linked
 BANDS, ROWS = 8, 3  # at similarity 0.8 a pair shares a band with probability 0.997
 
 
