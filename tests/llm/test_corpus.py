@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from trifold.llm import arrays, toxicity
+from trifold.llm import arrays, repeated_bytes, toxicity
 from trifold.llm.components import connected_components
 from trifold.llm.decontaminate import benchmark_overlaps
 from trifold.llm.fuzzy_lines import repeated_lines, without_repeated_lines
@@ -154,6 +154,20 @@ def test_repeated_bytes_equal_brute_force(spark, docs, texts, empty):
     assert without_repeats(empty).count() == 0
 
 
+def test_common_phrase_never_fills_one_index(spark, monkeypatch):
+    """Pieces under one key are few, however many texts hold a phrase in different surroundings."""
+
+    def bounded(pieces, places, length):
+        assert len(pieces) < 2500
+        return later_windows(pieces, places, length)
+
+    monkeypatch.setattr(repeated_bytes, "later_windows", bounded)
+    phrase = prose(11, 14)[:90]
+    odd = {i: f"{prose(i + 5000, 8)} {phrase} {prose(i % 2900 + 9000, 8)}" for i in range(3000)}
+    table = spark.createDataFrame(list(odd.items()), "doc_id long, text string")
+    assert {r.doc_id: bytes(r.kept) for r in without_repeats(table).collect()} == removed(odd, 100)
+
+
 def test_later_windows_equal_brute_force():
     draw = random.Random(3)
     pieces = list({bytes(draw.choices(b"ab\0", k=draw.randrange(20, 60))) for _ in range(60)})

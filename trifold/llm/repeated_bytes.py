@@ -6,6 +6,8 @@ more than once are indexed together: a breadth-first backward extension on
 their Burrows-Wheeler transform derives the common prefixes of neighbouring
 suffixes by increasing value and stops at ``length``.  Neighbours that are
 still unparted share a window, and all but its earliest place are repeats.
+Where a key has very many distinct stretches, as a common phrase in changing
+surroundings does, its windows meet by a hash of all their bytes instead.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from trifold.session import reliable_checkpoint
 LENGTH = 100
 GRAM = 24  # bytes of a minimizer
 FIRST = 7  # symbols of 9 bits that fit one integer, by which suffixes are sorted first
+CROWDED = 2_000  # distinct stretches of one key that are indexed together at most
 INDEX_BYTES = 1 << 18  # text that is indexed at once, unless one key has more; small indexes stay in the cache
 
 
@@ -172,6 +175,25 @@ def _cuts(items: DataFrame, known, length: int) -> DataFrame:
     return items.select("id", "copy", "text").mapInArrow(cut, "id long, copy long, start long, end long, key long, print binary, piece binary")
 
 
+def _windows(items: DataFrame, known, length: int) -> DataFrame:
+    """``(id, copy, start, print)``: every window of ``items`` whose key passes the sieve ``known``, with its checksum."""
+
+    def cut(batches):
+        for batch in batches:
+            for row, data, offsets in arrays.text_slices(batch.column("text")):
+                keys, first, last = stretches(data, offsets, length)
+                hit = passes(known.value, keys)
+                first, size, whole = first[hit], (last - first + 1)[hit], data.tobytes()
+                at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+                text = np.searchsorted(offsets, at, "right") - 1
+                prints = [hashlib.blake2b(whole[a : a + length], digest_size=16).digest() for a in at.tolist()]
+                rows = pa.array(row + text)
+                columns = [batch.column("id").take(rows), batch.column("copy").take(rows), pa.array(at - offsets[text]), pa.array(prints, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "copy", "start", "print"])
+
+    return items.select("id", "copy", "text").mapInArrow(cut, "id long, copy long, start long, print binary")
+
+
 def repeated_spans(items: DataFrame, length: int = LENGTH) -> DataFrame:
     """``(id, copy, start, end)``: bytes of ``items (id, copy, text)`` that repeat an earlier place; spans may overlap."""
 
@@ -186,7 +208,12 @@ def repeated_spans(items: DataFrame, length: int = LENGTH) -> DataFrame:
     place = F.struct("id", "copy", "start")
     distinct = reliable_checkpoint(cuts.groupBy("key", "print").agg(F.min(place).alias("first"), F.count("*").alias("n")))
     unlike = distinct.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    pieces = _cuts(items, sieve(unlike.select("key")), length).groupBy("key", "print").agg(F.min(place).alias("first"), F.first("piece").alias("piece"))
+    crowded = reliable_checkpoint(unlike.where(F.col("n") > CROWDED).select("key"))
+    many = not crowded.isEmpty()
+    pieces = _cuts(items, sieve(unlike.where(F.col("n") <= CROWDED).select("key")), length)
+    if many:
+        pieces = pieces.join(crowded, "key", "left_anti")
+    pieces = pieces.groupBy("key", "print").agg(F.min(place).alias("first"), F.first("piece").alias("piece"))
 
     def compare(batches):
         held, size = [], 0
@@ -214,7 +241,13 @@ def repeated_spans(items: DataFrame, length: int = LENGTH) -> DataFrame:
     copies = cuts.select("id", "copy", "start", "end", "print").join(
         distinct.where("n > 1").select("print", "first"), "print"
     )
-    return between.union(copies.where(place != F.col("first")).select("id", "copy", "start", "end"))
+    repeats = between.union(copies.where(place != F.col("first")).select("id", "copy", "start", "end"))
+    if many:
+        windows = reliable_checkpoint(_windows(items, sieve(crowded), length))
+        firsts = windows.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("print", "first")
+        later = windows.join(firsts, "print").where(place != F.col("first"))
+        repeats = repeats.union(later.select("id", "copy", "start", (F.col("start") + length).alias("end")))
+    return repeats
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
