@@ -236,6 +236,13 @@ def test_page_text_leaves_out_the_template(spark):
     assert found[9] == found[10] == ""
 
 
+def test_page_text_keeps_the_lead_beside_the_body(spark):
+    page = "<body><div id=content><h1>Title {0}</h1><p>Lead {0}</p><div class=text><p>{1}</p></div></div></body>"
+    rows = [(i, "http://b.example.com/x", page.format(prose(i, 3), prose(i + 50, 200))) for i in range(6)]
+    found = {r.page_id: r.text for r in page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[2] == "Title {0}\nLead {0}\n{1}".format(prose(2, 3), prose(52, 200))
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     draw = np.random.default_rng(1)
     table = {i: draw.standard_normal(16).astype(np.float32).tolist() for i in range(1500)}

@@ -173,10 +173,9 @@ def _is_chrome(label: str) -> bool:
 
 
 def content_path(template: dict) -> list[str]:
-    """Labels from the root to the part of a template that holds its main text.
+    """Labels from the root to the article of a template, the one with most text that varies over pages.
 
-    Goes down while one part holds most of the text that varies over pages,
-    or is an article; constant parts count little, named chrome not at all.
+    Only the root where the host has no article: its main text may lie in several parts.
     """
 
     def weigh(t: dict) -> float:
@@ -189,23 +188,21 @@ def content_path(template: dict) -> list[str]:
 
     path, at = [template["l"]], template
     while at["l"].partition(" ")[0] != "article":
-        parts = [k for k in at["k"] if k["l"].partition(" ")[0] not in TEXT_BLOCKS and weigh(k) > 0]
+        parts = [k for k in at["k"] if not _is_chrome(k["l"]) and article(k)]
         if not parts:
             break
-        best = max(parts, key=lambda k: (article(k), weigh(k)))
-        if not article(best) and weigh(best) < 0.8 * weigh(at):
-            break
-        path.append(best["l"])
-        at = best
+        at = max(parts, key=weigh)
+        path.append(at["l"])
     return path
 
 
 def main_text(root: Node, path: list[str]) -> str:
-    """Blocks below the nodes on ``path`` (as far as the page has it), one a line."""
+    """Blocks below the nodes at the end of ``path``, or of the whole page if it has none there, one a line."""
     nodes = [root]
     for label in path[1:]:
         below = [k for n in nodes for k in n.kids if not isinstance(k, str) and k.label == label]
         if not below:
+            nodes = [root]
             break
         nodes = below
     blocks: list[str] = []
