@@ -18,7 +18,7 @@ from trifold.llm.components import connected_components
 from trifold.llm.decontaminate import benchmark_overlaps
 from trifold.llm.fuzzy_lines import repeated_lines, without_repeated_lines
 from trifold.llm.packing import pack
-from trifold.llm.page_text import page_text
+from trifold.llm.page_text import merge, outline, page_text, parse
 from trifold.llm.repeated_bytes import later_windows, without_repeats
 from trifold.llm.section_tokens import byte_encoder, section_token_counts, tokens_by_section
 from trifold.llm.sharding import byte_shards
@@ -243,6 +243,19 @@ def test_page_text_keeps_the_lead_beside_the_body(spark):
     assert found[2] == "Title {0}\nLead {0}\n{1}".format(prose(2, 3), prose(52, 200))
 
 
+def test_pages_with_ids_of_their_own_share_a_template(spark):
+    page = "<body class='postid-{0}'><div>Beside</div><div class='wrap-{0}'><article id=post-{0} class='post-{0} topic{0}'><p>{1}</p></article></div></body>"
+    pages = [page.format(i, prose(i, 20)) for i in range(6)]
+    template = outline([parse(pages[0])])
+    for p in pages[1:]:
+        template = merge(template, outline([parse(p)]))
+    count = lambda t: 1 + sum(count(k) for k in t["k"])
+    assert count(template) == count(outline([parse(pages[0])]))
+    rows = [(i, "http://c.example.com/x", p) for i, p in enumerate(pages)]
+    found = {r.page_id: r.text for r in page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: prose(i, 20) for i in range(6)}
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     draw = np.random.default_rng(1)
     table = {i: draw.standard_normal(16).astype(np.float32).tolist() for i in range(1500)}

@@ -38,6 +38,8 @@ CHROME_WORDS = frozenset(
     "sidebar aside footer masthead notice notices cookie cookies consent newsletter subscribe signup popup modal form "
     "comment comments reply replies disqus share sharing social related widget pagination".split()
 )
+# Elements that hold a whole page or article; their classes often tell its topic.
+SINGLE = frozenset("html body main article".split())
 # An opening tag ends an open element of these kinds, unless one of the barriers is nearer.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 BARRIERS = frozenset("ul ol dl table select article section div body html".split())
@@ -47,18 +49,26 @@ _TAG = re.compile(
 )
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
+_DIGIT = re.compile(r"\d")
 
 
 class Node:
-    """An element that holds blocks; ``kids`` are nodes and strings, inline markup is left out."""
+    """An element that holds blocks; ``kids`` are nodes and strings, inline markup is left out.
+
+    Nodes of different pages align by ``label``: the tag and its classes, after
+    a minus sign for chrome.  Ids and numbered classes differ by page and are left out.
+    """
 
     __slots__ = ("tag", "label", "chrome", "kids")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag, self.kids = tag, []
         names = " ".join(a or b or c for _, a, b, c in _NAMED.findall(attributes)).lower() if "=" in attributes else ""
-        self.label = f"{tag} {names}".strip()
         self.chrome = tag in CHROME or not CHROME_WORDS.isdisjoint(_WORD.findall(names))
+        self.label = f"-{tag}" if self.chrome else tag
+        if not self.chrome and tag not in SINGLE and names:
+            kinds = " ".join(a or b or c for kind, a, b, c in _NAMED.findall(attributes) if kind.lower() != "id").lower().split()
+            self.label = " ".join([tag, *(k for k in kinds if not _DIGIT.search(k))])
 
 
 def parse(page: str) -> Node:
@@ -156,20 +166,29 @@ def match(a: dict, b: dict) -> tuple[int, list[tuple[int, int]]]:
     return 1 + best[rows][columns], pairs[::-1]
 
 
+PARTS = 200  # parts of a template's node
+
+
 def merge(a: dict, b: dict) -> dict:
-    """Template of the pages of both; parts without a partner stay in their place."""
+    """Template of the pages of both; parts without a partner stay in their place.
+
+    Of more than ``PARTS`` parts those that most pages have stay, so a template
+    does not grow with its pages.
+    """
     parts, i, j = [], 0, 0
     for x, y in [*match(a, b)[1], (len(a["k"]), len(b["k"]))]:
         parts += a["k"][i:x] + b["k"][j:y]
         if x < len(a["k"]):
             parts.append(merge(a["k"][x], b["k"][y]))
         i, j = x + 1, y + 1
+    if len(parts) > PARTS:
+        common = sorted(range(len(parts)), key=lambda i: -parts[i]["n"])[:PARTS]
+        parts = [parts[i] for i in sorted(common)]
     return {"l": a["l"], "n": a["n"] + b["n"], "t": a["t"] if a["t"] == b["t"] else 0, "c": a["c"] + b["c"], "k": parts}
 
 
 def _is_chrome(label: str) -> bool:
-    tag, _, names = label.partition(" ")
-    return tag in CHROME or not CHROME_WORDS.isdisjoint(_WORD.findall(names))
+    return label.startswith("-")
 
 
 def content_path(template: dict) -> list[str]:
