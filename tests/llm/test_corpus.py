@@ -256,6 +256,15 @@ def test_pages_with_ids_of_their_own_share_a_template(spark):
     assert found == {i: prose(i, 20) for i in range(6)}
 
 
+def test_page_text_leaves_out_unnamed_notices(spark):
+    page = "<body><article><h1>{0}</h1><p>{1}</p><p>Read us on paper, too.</p><div>Call now!<p>{2}</p></div></article></body>"
+    rows = [(i, "http://d.example.com/x", page.format(prose(i, 3), prose(i + 50, 20), prose(i + 90, 9))) for i in range(6)]
+    rows += [(i, "http://e.example.com/x", page.format("one", "page", "again")) for i in range(10, 16)]
+    found = {r.page_id: r.text for r in page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[2] == "\n".join([prose(2, 3), prose(52, 20), prose(92, 9)])
+    assert found[12] == "one\npage\nRead us on paper, too.\nCall now!\nagain"
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     draw = np.random.default_rng(1)
     table = {i: draw.standard_normal(16).astype(np.float32).tolist() for i in range(1500)}

@@ -2,18 +2,20 @@
 
 Pages of one host come from the same templates.  Their element trees are
 aligned by simple tree matching and merged into a template for the host:
-nodes whose text never changes belong to the template, slots whose text
-varies hold content.  The main text of a page is what lies in the slot that
-carries the host's varying text, without the parts that are named as menus,
-notices, adverts and the like.
+texts that most pages have in one place belong to the template, slots whose
+text varies hold content.  The main text of a page is what varies in its
+article, or in the whole page where the host has none, without the parts that
+are named as menus, notices, adverts and the like.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as entities
 import json
 import re
-import zlib
+from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +32,6 @@ BLOCKS = frozenset(
     "blockquote pre figure figcaption address details summary center nav header footer aside form fieldset menu dialog "
     "button select option label script style textarea title template noscript iframe svg hr".split()
 )
-TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre caption figcaption".split())
 # Elements and words in class or id that name parts outside the main text.
 CHROME = frozenset("nav footer aside form fieldset menu dialog button select option label head".split()) | RAW
 CHROME_WORDS = frozenset(
@@ -111,21 +112,31 @@ def parse(page: str) -> Node:
     return root
 
 
-def _flat(node: Node) -> str:
-    return "".join(k if isinstance(k, str) else _flat(k) for k in node.kids)
+def pieces(node: Node) -> Iterator[Node | str]:
+    """The children of a node, neighbouring strings as one text; blank ones are left out."""
+    for text, kids in groupby(node.kids, lambda k: isinstance(k, str)):
+        if not text:
+            yield from kids
+        elif whole := "".join(kids).strip():
+            yield whole
 
 
-def outline(nodes: list[Node]) -> dict:
-    """Template of a run of equal-labelled siblings: label, pages, text (0 when it varies), characters, and parts.
+def text_key(place: str, text: str) -> str:
+    """Hash of a text and the labels above it."""
+    return hashlib.blake2b(f"{place}\0{text}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def outline(nodes: list[Node], above: str = "") -> dict:
+    """Template of a run of equal-labelled siblings: label, pages, pages by text, characters, and parts.
 
     Runs of siblings with one label are one part, so lists and paragraphs of any number align.
     """
-    if nodes[0].tag in TEXT_BLOCKS or nodes[0].chrome:
-        text = "".join(_flat(n) for n in nodes)
-        return {"l": nodes[0].label, "n": 1, "t": zlib.crc32(text.encode("utf-8", "replace")) + 1, "c": len(text), "k": []}
-    own = "".join(k for n in nodes for k in n.kids if isinstance(k, str)).strip()
-    parts = [outline(run) for run in runs(nodes)]
-    return {"l": nodes[0].label, "n": 1, "t": zlib.crc32(own.encode("utf-8", "replace")) + 1, "c": len(own), "k": parts}
+    place = f"{above}/{nodes[0].label}"
+    if nodes[0].chrome:
+        return {"l": nodes[0].label, "n": 1, "t": {}, "c": 0, "k": []}
+    own = [p for n in nodes for p in pieces(n) if isinstance(p, str)]
+    texts = {text_key(place, p): 1 for p in own}
+    return {"l": nodes[0].label, "n": 1, "t": texts, "c": sum(map(len, own)), "k": [outline(run, place) for run in runs(nodes)]}
 
 
 def runs(nodes: list[Node]) -> list[list[Node]]:
@@ -166,14 +177,16 @@ def match(a: dict, b: dict) -> tuple[int, list[tuple[int, int]]]:
     return 1 + best[rows][columns], pairs[::-1]
 
 
-PARTS = 200  # parts of a template's node
+PARTS = 200  # parts of a template's node, and texts
+FEW = 5  # pages from which on a host shows what is constant
+MOST = 0.8  # share of the pages with a part that hold a constant text
 
 
 def merge(a: dict, b: dict) -> dict:
     """Template of the pages of both; parts without a partner stay in their place.
 
-    Of more than ``PARTS`` parts those that most pages have stay, so a template
-    does not grow with its pages.
+    Of more than ``PARTS`` parts or texts those that most pages have stay, so a
+    template does not grow with its pages.
     """
     parts, i, j = [], 0, 0
     for x, y in [*match(a, b)[1], (len(a["k"]), len(b["k"]))]:
@@ -184,23 +197,44 @@ def merge(a: dict, b: dict) -> dict:
     if len(parts) > PARTS:
         common = sorted(range(len(parts)), key=lambda i: -parts[i]["n"])[:PARTS]
         parts = [parts[i] for i in sorted(common)]
-    return {"l": a["l"], "n": a["n"] + b["n"], "t": a["t"] if a["t"] == b["t"] else 0, "c": a["c"] + b["c"], "k": parts}
+    texts = dict(a["t"])
+    for key, n in b["t"].items():
+        texts[key] = texts.get(key, 0) + n
+    if len(texts) > PARTS:
+        texts = dict(sorted(texts.items(), key=lambda t: -t[1])[:PARTS])
+    return {"l": a["l"], "n": a["n"] + b["n"], "t": texts, "c": a["c"] + b["c"], "k": parts}
 
 
 def _is_chrome(label: str) -> bool:
     return label.startswith("-")
 
 
+def constant_texts(template: dict) -> list[str]:
+    """Keys of the texts that belong to a template, as most pages with their part have them.
+
+    None for a host of fewer than ``FEW`` pages, or of copies of one page,
+    where no text varies.
+    """
+    found, varies, left = [], False, [template]
+    while left:
+        t = left.pop()
+        constant = [key for key, n in t["t"].items() if n >= MOST * t["n"]]
+        varies |= len(constant) < len(t["t"])
+        found += constant if t["n"] >= FEW else []
+        left += t["k"]
+    return found if varies else []
+
+
 def content_path(template: dict) -> list[str]:
-    """Labels from the root to the article of a template, the one with most text that varies over pages.
+    """Labels from the root to the article of a template, the one with most text.
 
     Only the root where the host has no article: its main text may lie in several parts.
     """
 
-    def weigh(t: dict) -> float:
+    def weigh(t: dict) -> int:
         if _is_chrome(t["l"]) or t["l"].partition(" ")[0] == "header":
             return 0
-        return t["c"] * (1 if t["t"] == 0 or t["n"] == 1 else 0.1) + sum(weigh(k) for k in t["k"])
+        return t["c"] + sum(weigh(k) for k in t["k"])
 
     def article(t: dict) -> bool:
         return t["l"].partition(" ")[0] == "article" or any(article(k) for k in t["k"] if not _is_chrome(k["l"]))
@@ -215,38 +249,29 @@ def content_path(template: dict) -> list[str]:
     return path
 
 
-def main_text(root: Node, path: list[str]) -> str:
-    """Blocks below the nodes at the end of ``path``, or of the whole page if it has none there, one a line."""
-    nodes = [root]
+def main_text(root: Node, path: list[str], constant: frozenset[str] = frozenset()) -> str:
+    """Blocks below the nodes at the end of ``path``, or of the whole page if it has none there, one a line.
+
+    Texts whose keys are ``constant`` belong to the template and are left out.
+    """
+    nodes, place = [root], "/" + "/".join(path)
     for label in path[1:]:
-        below = [k for n in nodes for k in n.kids if not isinstance(k, str) and k.label == label]
-        if not below:
-            nodes = [root]
-            break
-        nodes = below
+        nodes = [k for n in nodes for k in n.kids if not isinstance(k, str) and k.label == label]
+    if not nodes:
+        nodes, place = [root], f"/{root.label}"
     blocks: list[str] = []
-    held: list[str] = []
-
-    def end():
-        text = " ".join(entities.unescape("".join(held)).split())
-        held.clear()
-        if text:
-            blocks.append(text)
 
-    def walk(node: Node, top: bool):
-        for kid in node.kids:
-            if isinstance(kid, str):
-                held.append(kid)
-            elif not kid.chrome and not (top and kid.tag == "header"):
-                end()
-                walk(kid, top and kid.tag not in ("article", "main"))
-                end()
-            else:
-                end()
-        end()
+    def walk(node: Node, place: str, top: bool):
+        for part in pieces(node):
+            if isinstance(part, str):
+                text = " ".join(entities.unescape(part).split())
+                if text and not (constant and text_key(place, part) in constant):
+                    blocks.append(text)
+            elif not part.chrome and not (top and part.tag == "header"):
+                walk(part, f"{place}/{part.label}", top and part.tag not in ("article", "main"))
 
     for node in nodes:
-        walk(node, node.tag not in ("article", "main"))
+        walk(node, place, node.tag not in ("article", "main"))
     return "\n".join(blocks)
 
 
@@ -254,7 +279,7 @@ HELD_HOSTS = 2_000  # templates that a task holds before it hands them on
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``(host, template)`` merged from all ``pages (host, html)``: first within each task, then for each host."""
+    """``(host, template)``: the way to the article and the constant texts, merged from all ``pages (host, html)``: first within each task, then for each host."""
 
     def emit(held):
         return pa.RecordBatch.from_arrays([pa.array(list(held), pa.string()), pa.array([json.dumps(t) for t in held.values()], pa.string())], ["host", "template"])
@@ -276,10 +301,10 @@ def host_templates(pages: DataFrame) -> DataFrame:
             for text in group.column("template"):
                 part = json.loads(text.as_py())
                 whole = part if whole is None else merge(whole, part)
-            yield pa.RecordBatch.from_arrays([pa.array([group["host"][0].as_py()]), pa.array([json.dumps(content_path(whole))])], ["host", "path"])
+            yield pa.RecordBatch.from_arrays([pa.array([group["host"][0].as_py()]), pa.array([json.dumps([content_path(whole), constant_texts(whole)])])], ["host", "template"])
 
     parts = pages.select("host", "html").mapInArrow(learn, "host string, template string")
-    return parts.repartition("host").sortWithinPartitions("host").mapInArrow(join, "host string, path string")
+    return parts.repartition("host").sortWithinPartitions("host").mapInArrow(join, "host string, template string")
 
 
 def page_text(pages: DataFrame) -> DataFrame:
@@ -297,14 +322,15 @@ def page_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches):
         for batch in batches:
-            paths: dict[str, list[str]] = {}
+            templates: dict[str, tuple[list[str], frozenset[str]]] = {}
             texts = []
-            for page, path in zip(batch.column("html"), batch.column("path").to_pylist()):
-                known = paths.get(path)
+            for page, template in zip(batch.column("html"), batch.column("template").to_pylist()):
+                known = templates.get(template)
                 if known is None:
-                    known = paths[path] = json.loads(path) if path else ["html"]
-                texts.append(main_text(parse(page.as_py() or ""), known))
+                    path, constant = json.loads(template) if template else (["html"], [])
+                    known = templates[template] = path, frozenset(constant)
+                texts.append(main_text(parse(page.as_py() or ""), *known))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return rows.join(found, "host", "left").select("page_id", "url", "html", "path").mapInArrow(extract, f"page_id {id_type}, url string, text string")
+    return rows.join(found, "host", "left").select("page_id", "url", "html", "template").mapInArrow(extract, f"page_id {id_type}, url string, text string")
