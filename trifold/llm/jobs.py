@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trifold.llm import decontaminate, packing, section_tokens, toxicity
+from trifold.llm import decontaminate, fill_in_middle, packing, section_tokens, toxicity, whitening
 from trifold.llm import page_text as pages
+from trifold.llm.exact_copies import exact_groups
 from trifold.llm.fuzzy_lines import repeated_lines
 from trifold.llm.repeated_bytes import without_repeats
 from trifold.llm.sharding import byte_shards
@@ -83,3 +84,37 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = without_repeats(_table(spark, tables_dir, "documents"), 100)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda sum, s: sum + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document that stays for the text of every document, white space aside.
+
+    The half of the table with the smaller ids is taken as ingested earlier
+    and indexed; the other half is looked up in that index.
+    """
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    earlier = F.coalesce(F.col("doc_id") <= F.lit(None if low is None else (low + high) // 2), F.lit(False))
+    found = exact_groups(docs.where(~earlier), docs.where(earlier))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every finite embedding on the 32 leading components of all of them, scaled to unit variance."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    found = whitening.whiten(vectors.select("vec_id", whitening.on_grid(F.col("embedding")).alias("x")), 32)
+    explained = F.array(*[F.lit(e) for e in found.explained]).cast("array<double>")
+    rows = found.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(found.identity_error).alias("identity_error"),
+    )
+
+
+def middle_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with checksums of the new text and of the old one rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("output", "form").cast("binary"), 256).alias("restored_sha256"),
+    )
