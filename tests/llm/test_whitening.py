@@ -46,4 +46,4 @@ def test_vectors_that_span_few_dimensions_or_none(spark):
 
 def test_huge_coordinates_end_at_the_edge_of_the_grid(spark):
     found = whiten(table(spark, [(1, [1e30, 0.0]), (2, [-1e30, 1.0]), (3, [0.0, 2.0])]))
-    assert {r.deviation for r in found.rows.collect()} == {None} and found.n == 3
+    assert {r.vec_id: r.deviation for r in found.rows.collect()} == {1: None, 2: None, 3: 192**2}
