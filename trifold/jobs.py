@@ -15,12 +15,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trifold.operators import approx as A
+from trifold.operators import components as CO
 from trifold.operators import edges as E
 from trifold.operators import metrics as M
 from trifold.operators import quality as Q
 from trifold.operators import totals as T
 from trifold.operators import triangles as TR
 from trifold.operators import truss as TS
+from trifold.operators.communities import follow_communities as _follow_communities
+from trifold.operators.cores import tightest_group as _tightest_group
+from trifold.operators.influence import pagerank
+from trifold.operators.motifs import four_vertex_motifs
+from trifold.operators.reach import pairs_within_hops
+from trifold.operators.rings import follow_rings as _follow_rings
+from trifold.operators.suggestions import link_suggestions
 from trifold.plans import chain
 from trifold.plans import incremental as INC
 from trifold.plans.report import triangle_report as _triangle_report
@@ -407,3 +415,55 @@ def truss_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
 def max_truss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The densest non-empty truss: its order and size."""
     return TS.max_truss(TS.truss_decomposition(frozen_graph(spark, tables_dir)))
+
+
+# Accounts and groups of the follow graph.
+
+def directed_graph(spark: SparkSession, tables_dir: str, time: str | None = None) -> DataFrame:
+    """Linked pairs of the crawl with their directions, checkpointed; see :func:`trifold.operators.edges.two_way_edges`."""
+    return reliable_checkpoint(E.two_way_edges(table(spark, tables_dir, "edge_pairs"), time))
+
+
+def follower_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influence of every account: PageRank along follows, each score within 0.1% of the exact one."""
+    return pagerank(directed_graph(spark, tables_dir))
+
+
+def follow_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten accounts for every account to follow: those not linked to it whose link would close the most triangles."""
+    return link_suggestions(frozen_graph(spark, tables_dir))
+
+
+def mutual_follow_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts that chains of mutual follows hold together."""
+    return CO.mutual_groups(directed_graph(spark, tables_dir))
+
+
+def follow_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of the follow graph: groups with far more links inside than chance would have it."""
+    return _follow_communities(frozen_graph(spark, tables_dir))
+
+
+def circular_follow_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts whose posts can all reach one another along follows."""
+    return CO.strong_groups(directed_graph(spark, tables_dir))
+
+
+def degrees_of_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pairs of accounts are within each number of hops, estimated by sketches."""
+    return pairs_within_hops(frozen_graph(spark, tables_dir))
+
+
+def tightest_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A group of accounts with at least half as many links per member as any group has."""
+    return _tightest_group(frozen_graph(spark, tables_dir))
+
+
+def four_account_motifs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each connected pattern of four accounts occurs."""
+    return four_vertex_motifs(frozen_graph(spark, tables_dir))
+
+
+def follow_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rings of traded follows: three accounts that followed each other in a circle within a week."""
+    return _follow_rings(directed_graph(spark, tables_dir, "crawled_at"))

@@ -46,6 +46,20 @@ def distinct_edges(raw: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     return orient_edges(raw, src, dst).distinct()
 
 
+def two_way_edges(raw: DataFrame, time: str | None = None, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(lo, hi, up, down)``: every linked pair once, with the directions in which it is linked.
+
+    ``up`` stands for the edge ``lo -> hi`` and ``down`` for ``hi -> lo``; a
+    direction that no row has is null.  They hold the earliest value of the
+    column ``time``, or true without one.
+    """
+    seen = F.lit(True) if time is None else F.col(time)
+    rows = orient_edges(raw.select(F.col(src).alias("_s"), F.col(dst).alias("_d"), seen.alias("seen"), (F.col(src) < F.col(dst)).alias("rises")), "_s", "_d", ("seen", "rises"))
+    return rows.groupBy("lo", "hi").agg(
+        F.min(F.when(F.col("rises"), F.col("seen"))).alias("up"), F.min(F.when(~F.col("rises"), F.col("seen"))).alias("down")
+    )
+
+
 def vertex_degrees(edges: DataFrame) -> DataFrame:
     """``(id, degree)``: distinct neighbours of every vertex of a clean edge table."""
     ends = edges.select(F.explode(F.array("lo", "hi")).alias("id"))

@@ -42,7 +42,8 @@ class NumberedGraph:
     """A clean graph with vertices numbered densely in id byte order.
 
     ``vertices`` is ``(id, vid, degree)``; ``edges`` is ``(lo, hi, a, b, da, db)``
-    with ``a < b`` the numbers of ``lo < hi`` and ``da``, ``db`` their degrees.
+    with ``a < b`` the numbers of ``lo < hi`` and ``da``, ``db`` their degrees,
+    next to any other columns of the edge table.
     Numbers keep the order of ids, so comparisons of numbers are comparisons
     of ids, while lists, joins and set operations work on 8-byte longs.
     ``ends`` is the sum of all degrees.
@@ -84,8 +85,7 @@ def number_graph(edges: DataFrame) -> NumberedGraph:
     ranked = running_aggregate(degrees, "id", "_one", "vid", checkpointed=True, rows=n)
     vertices = reliable_checkpoint(ranked.select("id", F.col("vid").cast("bigint").alias("vid"), "degree"))
     numbered = (
-        edges.select("lo", "hi")
-        .join(vertices.select(F.col("id").alias("lo"), F.col("vid").alias("a"), F.col("degree").alias("da")), "lo")
+        edges.join(vertices.select(F.col("id").alias("lo"), F.col("vid").alias("a"), F.col("degree").alias("da")), "lo")
         .join(vertices.select(F.col("id").alias("hi"), F.col("vid").alias("b"), F.col("degree").alias("db")), "hi")
     )
     result = NumberedGraph(vertices, numbered, ends)
@@ -243,7 +243,7 @@ def _pair(x: Column, y: Column) -> Column:
     return F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
 
 
-def _numbered_support(graph: NumberedGraph) -> DataFrame:
+def numbered_support(graph: NumberedGraph) -> DataFrame:
     """``(a, b, triangles)`` in vertex numbers for edges on at least one triangle."""
     rows = numbered_closing_sets(graph)
     one = F.lit(1).cast("bigint")
@@ -263,13 +263,13 @@ def edge_support_counts(edges: DataFrame) -> DataFrame:
     third corner ``w``, the edges ``{u, w}`` and ``{v, w}`` with 1.
     """
     graph = number_graph(edges)
-    return graph.edges.join(_numbered_support(graph), ["a", "b"]).select("lo", "hi", "triangles")
+    return graph.edges.join(numbered_support(graph), ["a", "b"]).select("lo", "hi", "triangles")
 
 
 def edge_triangle_support(edges: DataFrame) -> DataFrame:
     """``(lo, hi, triangles)`` for every edge: the vertices adjacent to both ends."""
     graph = number_graph(edges)
-    joined = graph.edges.join(_numbered_support(graph), ["a", "b"], "left")
+    joined = graph.edges.join(numbered_support(graph), ["a", "b"], "left")
     return joined.select("lo", "hi", F.coalesce(F.col("triangles"), F.lit(0)).cast("bigint").alias("triangles"))
 
 
