@@ -14,7 +14,6 @@ import pyarrow as pa
 import pytest
 
 from trifold.llm import arrays, repeated_bytes, toxicity
-from trifold.llm.components import connected_components
 from trifold.llm.decontaminate import benchmark_overlaps
 from trifold.llm.fuzzy_lines import repeated_lines, without_repeated_lines
 from trifold.llm.packing import pack
@@ -54,12 +53,6 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_components_follow_chains(spark):
-    chain = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)]
-    found = {r.id: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
-    assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
-
-
 def test_shards_are_contiguous_and_even(docs, texts, empty):
     rows = sorted(byte_shards(docs, 3).collect())
     assert [r.doc_id for r in rows] == sorted(texts)

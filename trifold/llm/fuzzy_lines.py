@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trifold.llm import arrays
-from trifold.llm.components import connected_components
 from trifold.llm.sieve import passes, sieve
 from trifold.llm.similar_sets import LEAF, groups_of_the_rest, verified_links
+from trifold.operators.components import connected_components
 from trifold.session import reliable_checkpoint
 
 CHARS = 5  # a changed letter costs as many shingles, so short ones keep lines of 50 characters linked
-BANDS, ROWS = 8, 3  # at similarity 0.8 a pair shares a band with probability 0.997
+BANDS, ROWS = 11, 4  # at similarity 0.8 a pair shares a band with probability 0.997
 
 
 def char_shingler(k: int):
@@ -121,10 +121,10 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8, chars: int = CHARS,
     as_members = lambda g: g.select(F.transform("ids", lambda i: F.struct(i.alias("id"), F.lit(0).cast("long").alias("copy"))).alias("members"))
     items = lines.select("id", F.lit(0).cast("long").alias("copy"), "text")
     shingler = char_shingler(chars)
-    reach = connected_components(verified_links(as_members(groups), items, shingler, similarity))
+    reach = connected_components(verified_links(as_members(groups), items, shingler, similarity, repeated=True))
     if not large.isEmpty():
         rest = groups_of_the_rest(large.select("node", member.alias("member")), reach)
-        more = verified_links(rest, items, shingler, similarity)
+        more = verified_links(rest, items, shingler, similarity, repeated=True)
         reach = connected_components(reach.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     return reach
 

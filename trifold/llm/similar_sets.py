@@ -19,17 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trifold.llm import arrays
-from trifold.llm.components import connected_components
 from trifold.llm.sieve import passes, sieve
+from trifold.operators.components import connected_components
 from trifold.session import reliable_checkpoint
 
 TREES = 12  # a pair at similarity 0.8 misses all first branches with probability 0.2 ** 12
+TOKENS = 24  # minwise tokens of a set, from which every tree chooses its own path
 LEVELS = 3  # tokens on which the sets of a node agree at most
 DENSE = 0.7  # average agreement with its smallest set that makes a large node a cluster of near copies
 HUB_TREES = 4  # trees in which clusters are linked through their hubs, before the rest of every cluster is compared
 LEAF = 256  # documents that are compared exhaustively together
 
-_ORDERS = np.random.default_rng(11).integers(1, 2**63, TREES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ORDERS = np.random.default_rng(11).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def word_shingles(k: int) -> Callable[[pa.Array], Iterator[np.ndarray]]:
@@ -52,7 +53,7 @@ def minwise(values: np.ndarray, n: int) -> list[int]:
     return [int((values * odd).min().view(np.int64)) for odd in _ORDERS[:n]]
 
 
-def set_prints(items: DataFrame, shingler, tokens: int = TREES) -> DataFrame:
+def set_prints(items: DataFrame, shingler, tokens: int = TOKENS) -> DataFrame:
     """``(id, copy, n_shingles, set_id, tokens)`` of ``items (id, copy, text)``.
 
     ``set_id`` is equal for equal sets; it and ``tokens`` are null for an empty set.
@@ -77,46 +78,45 @@ def set_prints(items: DataFrame, shingler, tokens: int = TREES) -> DataFrame:
 def candidate_groups(sets: DataFrame, leaf: int = LEAF, trees: int = TREES) -> tuple[DataFrame, list[DataFrame]]:
     """``(members)``: distinct lists of about ``leaf`` sets at most that met in a node; and the clusters.
 
-    ``sets`` has ``id``, ``copy`` and ``tokens``.  A large node whose sets
-    agree on average on ``DENSE`` of all tokens with its smallest set, the hub, is
-    a cluster of near copies that no further token would part.  Other large
-    nodes branch by every later token, so each choice of tokens is one node,
-    and those of the last level are clusters as well.  Clusters of
-    ``HUB_TREES`` trees are dealt into groups that each hold the hub and
-    ``leaf / 2`` others, which links most of their sets.  The clusters
+    ``sets`` has ``id``, ``copy`` and ``tokens``.  Each tree parts the sets by
+    one token after another, on a path of its own through the tokens, so a
+    level never has more rows than the one before.  A large node whose sets
+    agree on average on ``DENSE`` of all tokens with its smallest set, the
+    hub, is a cluster of near copies that no further token would part.  Other
+    large nodes branch on, and those of the last level are clusters as well.
+    Clusters of ``HUB_TREES`` trees are dealt into groups that each hold the
+    hub and ``leaf / 2`` others, which links most of their sets.  The clusters
     ``(node, member)`` of all trees are returned too; ``groups_of_the_rest``
     completes them, so sets that meet in any cluster are fully compared.
     """
-    member = F.struct("id", "copy").alias("member")
-    nodes = sets.select(member, "tokens", F.posexplode("tokens").alias("at", "token")).select(
-        "member", "tokens", F.col("at").alias("tree"), "at", F.xxhash64("at", "token").alias("node")
-    )
+    sets = sets.select(F.struct("id", "copy").alias("member"), "tokens")
+
+    def token(level: int):
+        size = F.size("tokens")
+        return F.element_at("tokens", (F.pmod(F.col("tree") + level * (F.floor(size / 2) + 1), size) + 1).cast("int"))
+
+    trees_of = sets.select("member", "tokens", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    nodes = trees_of.select("member", "tree", F.xxhash64("tree", token(0)).alias("node"))
     found, clusters = [], []
     for level in range(LEVELS):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-        sized = nodes.join(sizes, "node")
+        sized = reliable_checkpoint(nodes.join(sizes, "node"))
         small = sized.where(F.col("n") <= leaf)
-        found.append(small.groupBy("node").agg(F.sort_array(F.collect_set("member")).alias("members")).select("members"))
-        large = reliable_checkpoint(sized.where(F.col("n") > leaf))
+        found.append(reliable_checkpoint(small.groupBy("node").agg(F.sort_array(F.collect_set("member")).alias("members")).select("members").distinct()))
+        large = reliable_checkpoint(sized.where(F.col("n") > leaf).join(sets, "member"))
         if large.isEmpty():
             break
         hubs = large.groupBy("node").agg(F.min_by(F.struct("member", "tokens"), "member").alias("hub"))
-        alike = F.size(F.array_intersect("tokens", "hub.tokens")) / trees
+        alike = F.size(F.array_intersect("tokens", "hub.tokens")) / F.size("tokens")
         density = large.join(hubs, "node").groupBy("node").agg(F.avg(alike).alias("alike"), F.first("hub.member").alias("hub"))
-        judged = large.join(density, "node")
+        judged = large.join(reliable_checkpoint(density), "node")
         last = F.lit(level == LEVELS - 1)
-        cluster = reliable_checkpoint(_different(judged.where(last | (F.col("alike") >= DENSE))))
+        cluster = reliable_checkpoint(_different(judged.where(last | (F.col("alike") >= DENSE)).drop("tokens")))
         clusters.append(cluster.select("node", "member"))
         part = F.pmod(F.xxhash64("member", "node"), F.ceil(F.col("n") / (leaf // 2)))
-        found.append(
-            cluster.where(F.col("tree") < HUB_TREES).groupBy("node", part.alias("part"))
-            .agg(F.array_sort(F.array_union(F.collect_set("member"), F.array(F.min("hub")))).alias("members"))
-            .select("members")
-        )
-        open_ = judged.where((F.col("alike") < DENSE) & (F.col("at") < trees - 1))
-        nodes = open_.select("member", "tokens", "tree", "node", F.explode(F.sequence(F.col("at") + 1, F.lit(trees - 1))).alias("at")).select(
-            "member", "tokens", "tree", "at", F.xxhash64("node", "at", F.element_at("tokens", F.col("at") + 1)).alias("node")
-        )
+        dealt = cluster.where(F.col("tree") < HUB_TREES).groupBy("node", part.alias("part"))
+        found.append(reliable_checkpoint(dealt.agg(F.array_sort(F.array_union(F.collect_set("member"), F.array(F.min("hub")))).alias("members")).select("members")))
+        nodes = judged.where(F.col("alike") < DENSE).select("member", "tree", F.xxhash64("node", token(level + 1)).alias("node"))
     return reduce(DataFrame.union, found).where(F.size("members") > 1).distinct(), clusters
 
 
@@ -184,8 +184,12 @@ def stars(linked: np.ndarray) -> np.ndarray:
         label = low
 
 
-def verified_links(lists: DataFrame, items: DataFrame, shingler, share: float) -> DataFrame:
-    """``(a, b)``: links that join the similar members of each group, confirmed on their full sets."""
+def verified_links(lists: DataFrame, items: DataFrame, shingler, share: float, repeated: bool = False) -> DataFrame:
+    """``(a, b)``: links that join the similar members of each group, confirmed on their full sets.
+
+    Rows of ``items`` that are equal in ``id`` and ``copy`` are one member.
+    Where there are many, ``repeated`` drops them before texts are sent to groups.
+    """
     members = lists.select(F.xxhash64("members").alias("grp"), F.explode("members").alias("m")).select(
         "grp", F.col("m.id").alias("id"), F.col("m.copy").alias("copy")
     )
@@ -196,22 +200,27 @@ def verified_links(lists: DataFrame, items: DataFrame, shingler, share: float) -
             yield batch.filter(pa.array(passes(wanted.value, batch.column("id").fill_null(0).to_numpy())))
 
     texts = items.select("id", "copy", "text").mapInArrow(sift, "id long, copy long, text string")
-    texts = members.join(texts, ["id", "copy"]).dropDuplicates(["grp", "id", "copy"])
+    if repeated:
+        texts = texts.dropDuplicates(["id", "copy"])
 
     def run(batches):
-        held, ids, sets = None, [], []
+        held, last, ids, sets = None, None, [], []
         for batch in batches:
             found = []
-            for key, name, values in zip(batch.column("grp").to_pylist(), batch.column("id").to_pylist(), shingler(batch.column("text"))):
+            names = zip(batch.column("id").to_pylist(), batch.column("copy").to_pylist())
+            for key, name, values in zip(batch.column("grp").to_pylist(), names, shingler(batch.column("text"))):
                 if key != held:
                     found += _group_links(ids, sets, share)
-                    held, ids, sets = key, [], []
-                ids.append(name)
-                sets.append(values)
+                    held, last, ids, sets = key, None, [], []
+                if name != last:
+                    ids.append(name[0])
+                    sets.append(values)
+                    last = name
             yield _link_batch(found)
         yield _link_batch(_group_links(ids, sets, share))
 
-    return texts.select("grp", "id", "text").repartition("grp").sortWithinPartitions("grp", "id").mapInArrow(run, "a long, b long")
+    sent = members.join(texts, ["id", "copy"]).select("grp", "id", "copy", "text").repartition("grp")
+    return sent.sortWithinPartitions("grp", "id", "copy").mapInArrow(run, "a long, b long")
 
 
 def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
