@@ -73,10 +73,12 @@ class SeedIndex:
 def best_run(equal: np.ndarray, share: float) -> tuple[int, int]:
     """The longest run that starts and ends on equal words, of which at least ``share`` are equal."""
     where = np.flatnonzero(equal)
-    length = where[None, :] - where[:, None] + 1
-    matches = np.arange(len(where))[None, :] - np.arange(len(where))[:, None] + 1
-    good = np.where((length > 0) & (matches >= share * length), length, 0)
-    a, b = np.unravel_index(int(good.argmax()), good.shape)
+    # From match i to match j, j - i + 1 >= share * (where[j] - where[i] + 1), so the slack of j must exceed that of i enough.
+    slack = np.arange(len(where)) - share * where
+    highest = np.maximum.accumulate(slack[::-1])[::-1]  # falls from left to right, so the furthest j is found by bisection
+    last = len(where) - 1 - np.searchsorted(highest[::-1], slack + share - 1 - 1e-9)
+    a = int((where[last] - where).argmax())
+    b = int(last[a])
     return int(where[a]), int(where[b]) + 1
 
 

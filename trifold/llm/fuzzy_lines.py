@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trifold.llm import arrays
 from trifold.llm.sieve import passes, sieve
-from trifold.llm.similar_sets import LEAF, groups_of_the_rest, verified_links
+from trifold.llm.similar_sets import LEAF, groups_of_the_rest, stars, verified_links
 from trifold.operators.components import connected_components
 from trifold.session import reliable_checkpoint
 
@@ -36,8 +36,8 @@ def char_shingler(k: int):
     return of
 
 
-def signatures(hashes: np.ndarray, sizes: np.ndarray, n: int) -> np.ndarray:
-    """MinHash signature of ``n`` values for each run of ``sizes`` shingle hashes, from one permutation.
+def signatures(hashes: np.ndarray, sizes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """MinHash signature of ``n`` values for each run of ``sizes`` shingle hashes, from one permutation, and how many are its own.
 
     The hashes of a line fall into ``n`` bins, and each bin keeps its lowest.
     An empty bin takes the value of the next full one, scrambled by the
@@ -49,6 +49,7 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray, n: int) -> np.ndarray:
     lowest = np.full(len(sizes) * n, empty, np.uint64)
     np.minimum.at(lowest, lines + bins, hashes)
     lowest = lowest.reshape(-1, n)
+    own = (lowest != empty).sum(1)
     short = np.flatnonzero((lowest == empty).any(1))
     given = lowest[short]
     filled = given.copy()
@@ -59,11 +60,15 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray, n: int) -> np.ndarray:
         ahead = np.roll(given, -step, 1)
         filled = np.where(bare & (ahead != empty), arrays.mix(ahead, step), filled)
     lowest[short] = filled
-    return lowest
+    return lowest, own
 
 
 def line_bands(lines: DataFrame, chars: int, bands: int, rows: int) -> DataFrame:
-    """``(id, bands)``: a hash of every band of the MinHash signature of ``lines (id, text)``; no row for an empty line."""
+    """``(id, bands, sketch)`` of ``lines (id, text)``; no row for an empty line.
+
+    ``bands`` holds a hash of every band of the MinHash signature, ``sketch``
+    one byte of each of its values and the number that are not borrowed.
+    """
 
     def run(batches):
         for batch in batches:
@@ -73,19 +78,21 @@ def line_bands(lines: DataFrame, chars: int, bands: int, rows: int) -> DataFrame
                 full = np.flatnonzero(np.diff(first))
                 if not len(full):
                     continue
-                signature = signatures(hashes, np.diff(first)[full], bands * rows)
+                signature, own = signatures(hashes, np.diff(first)[full], bands * rows)
                 out = np.zeros((len(full), bands), np.uint64)
                 for i in range(bands * rows):
                     out[:, i // rows] = arrays.mix(out[:, i // rows] ^ signature[:, i], i)
                 flat = pa.array(out.view(np.int64).ravel())
                 ends = pa.array(np.arange(len(full) + 1, dtype=np.int32) * bands)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[row + full]), pa.ListArray.from_arrays(ends, flat)], ["id", "bands"])
+                marks = np.column_stack([arrays.mix(signature).astype(np.uint8), np.minimum(own, 255).astype(np.uint8)])
+                sketch = pa.array([m.tobytes() for m in marks], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(ids[row + full]), pa.ListArray.from_arrays(ends, flat), sketch], ["id", "bands", "sketch"])
 
-    return lines.select("id", "text").mapInArrow(run, "id long, bands array<long>")
+    return lines.select("id", "text").mapInArrow(run, "id long, bands array<long>, sketch binary")
 
 
 def shared_bands(prints: DataFrame) -> DataFrame:
-    """``(id, node, hub)``: the bands of ``prints (id, bands)`` that different lines share, with the lowest such line."""
+    """``(id, sketch, node, hub)``: the bands of ``prints`` that different lines share, with the lowest such line."""
     ends = prints.select("id", F.explode("bands").alias("node")).groupBy("node").agg(F.min("id").alias("hub"), F.max("id").alias("top"))
     shared = reliable_checkpoint(ends.where("hub < top").select("node", "hub"))
     known = sieve(shared.select("node"))
@@ -95,10 +102,42 @@ def shared_bands(prints: DataFrame) -> DataFrame:
             bands = batch.column("bands")
             nodes = bands.flatten().to_numpy()
             hit = np.flatnonzero(passes(known.value, nodes))
-            ids = batch.column("id").take(pc.list_parent_indices(bands).take(pa.array(hit)))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(nodes[hit])], ["id", "node"])
+            row = pc.list_parent_indices(bands).take(pa.array(hit))
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(row), batch.column("sketch").take(row), pa.array(nodes[hit])], ["id", "sketch", "node"])
+
+    return prints.mapInArrow(sift, "id long, sketch binary, node long").dropDuplicates(["id", "node"]).join(shared, "node")
+
+
+def likely_groups(groups: DataFrame, similarity: float) -> DataFrame:
+    """``(members)``: the parts of ``groups (lines)`` whose sketches agree so well that they may be similar.
 
-    return prints.mapInArrow(sift, "id long, node long").distinct().join(shared, "node")
+    Two lines agree on each byte of their sketches with a probability of at
+    least their similarity.  Pairs four standard deviations below the one
+    asked for are left out, so their texts need not be sent anywhere.  Short
+    lines fill few values of their own, which widens the margin.
+    """
+
+    def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        own = np.maximum(np.minimum(a[..., -1], b[..., -1]), 1)
+        return (a[..., :-1] == b[..., :-1]).mean(-1) >= similarity - 4 * np.sqrt(similarity * (1 - similarity) / own)
+
+    def run(batches):
+        for batch in batches:
+            lines = batch.column("lines")
+            flat, ends = lines.flatten(), np.cumsum([0, *pc.list_value_length(lines).to_pylist()])
+            ids = flat.field("id").to_numpy()
+            sketches = np.frombuffer(b"".join(flat.field("sketch").to_pylist()), np.uint8).reshape(len(ids), -1 if len(ids) else 1)
+            two = np.flatnonzero(np.diff(ends) == 2)
+            first = ends[:-1][two]
+            found = [ids[i : i + 2] for i in first[alike(sketches[first], sketches[first + 1])]]
+            for i in np.flatnonzero(np.diff(ends) > 2):
+                own, names = sketches[ends[i] : ends[i + 1]], ids[ends[i] : ends[i + 1]]
+                part = stars(alike(own[:, None], own[None]))
+                found += [names[part == p] for p in np.unique(part) if (part == p).sum() > 1]
+            members = [[{"id": n, "copy": 0} for n in sorted(f.tolist())] for f in found]
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.list_(pa.struct({"id": pa.int64(), "copy": pa.int64()})))], ["members"])
+
+    return groups.select("lines").mapInArrow(run, "members array<struct<id: long, copy: long>>").distinct()
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -113,15 +152,16 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8, chars: int = CHARS,
     met = reliable_checkpoint(shared_bands(prints))
     met = met.join(met.groupBy("node").agg(F.count("*").alias("n")), "node")
     member = F.struct("id", F.lit(0).cast("long").alias("copy"))
-    small = met.where(F.col("n") <= LEAF).groupBy("node").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    line = F.struct("id", "sketch")
+    small = met.where(F.col("n") <= LEAF).groupBy("node").agg(F.collect_list(line).alias("lines"))
     large = met.where(F.col("n") > LEAF)
     part = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("n") / (LEAF // 2)))
-    dealt = large.groupBy("node", part.alias("part")).agg(F.array_union(F.collect_set("id"), F.array(F.min("hub"))).alias("ids"))
-    groups = small.select("ids").union(dealt.select("ids")).distinct()
-    as_members = lambda g: g.select(F.transform("ids", lambda i: F.struct(i.alias("id"), F.lit(0).cast("long").alias("copy"))).alias("members"))
+    hubs = large.where("id = hub").select("node", line.alias("first"))
+    dealt = large.join(hubs, "node").groupBy("node", part.alias("part")).agg(F.array_union(F.collect_list(line), F.array(F.first("first"))).alias("lines"))
+    groups = likely_groups(small.select("lines").union(dealt.select("lines")), similarity)
     items = lines.select("id", F.lit(0).cast("long").alias("copy"), "text")
     shingler = char_shingler(chars)
-    reach = connected_components(verified_links(as_members(groups), items, shingler, similarity, repeated=True))
+    reach = connected_components(verified_links(groups, items, shingler, similarity, repeated=True))
     if not large.isEmpty():
         rest = groups_of_the_rest(large.select("node", member.alias("member")), reach)
         more = verified_links(rest, items, shingler, similarity, repeated=True)

@@ -34,7 +34,8 @@ class WordEncoder:
 
     Such a tokenizer never joins characters across a space or line feed, so
     each run between them is encoded once and kept, up to ``CACHED_WORDS``.
-    Strings that look like special tokens are ordinary text.
+    The ids are those that the tokenizer gives for the whole text; names of
+    special tokens in a text become these tokens, as the tokenizer has it.
     """
 
     _made: dict[str, "WordEncoder"] = {}
@@ -44,7 +45,6 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         tokens = self.tokenizer.get_vocab(with_added_tokens=True)
         self.last = np.zeros(max(tokens.values()) + 1, bool)
@@ -70,14 +70,18 @@ class WordEncoder:
         return b"".join([known[w] for w in runs])
 
     def _learn(self, new: list[str]) -> None:
-        """Encode new words; those that differ by A-Z or a last full stop or comma share one encoding."""
+        """Encode new words; those that differ by A-Z or a last full stop or comma share one encoding.
+
+        Only words whose lower case is all letters are taken apart or encoded
+        together: a combining mark would join the full stop behind it.
+        """
         known, stems = self.known, {}
         for word in new:
-            stem = word.lower() if word.isascii() else word
-            tail = stem[-1:] if stem[-1:] in (".", ",") and stem[:-1].isalpha() else ""
+            stem = word.lower() if word.isascii() and "<" not in word else word
+            tail = stem[-1:] if stem[-1:] in (".", ",") and stem[:-1].lower().isalpha() else ""
             stems[word] = stem[: len(stem) - len(tail)], tail
         wanted = {s for pair in stems.values() for s in pair if s not in known}
-        letters = [s for s in wanted if s.isalpha()]
+        letters = [s for s in wanted if s.lower().isalpha()]
         ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, np.uint32)
         ends = np.flatnonzero(self.last[ids]) + 1
         if len(ends) == len(letters):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")  # white space that the pattern's search could not take in one go
+
 _encoders: dict[tuple[str, str], tuple] = {}
 
 
@@ -35,6 +38,21 @@ def byte_encoder(path: str, pattern: str = PATTERN) -> tuple:
     return _encoders[path, pattern]
 
 
+def encode(encoder, text: str) -> np.ndarray:
+    """Token ids of a whole text, long runs of white space included.
+
+    The pattern takes all of a run but its last character as one piece, or the
+    whole run at the end of the text.  Long ones are handed over as such
+    pieces, since searching them would exhaust the stack.
+    """
+    found, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found += [encoder.encode_to_numpy(text[at : run.start()], disallowed_special=()), encoder._encode_single_piece(text[run.start() : end])]
+        at = end
+    return np.concatenate([*found, encoder.encode_to_numpy(text[at:], disallowed_special=())]).astype(np.int64)
+
+
 def tokens_by_section(token_ends: np.ndarray, section_starts: np.ndarray, size: int) -> np.ndarray:
     """How many tokens each section gets.
 
@@ -82,7 +100,7 @@ def section_token_counts(docs: DataFrame, ranks: str, separator: str = "\n") ->
                 while (at := data.find(mark, starts[-1])) >= 0 and at + len(mark) < len(data):
                     starts.append(at + len(mark))
                 starts = np.array(starts)
-                tokens = encoder.encode_to_numpy(text, disallowed_special=())
+                tokens = encode(encoder, text)
                 counts = tokens_by_section(np.cumsum(lengths[tokens]), starts, len(data)) if data else np.zeros(1, np.int64)
                 taken.append(len(starts))
                 for column, values in zip(columns, (np.arange(len(starts)), starts, np.diff(starts, append=len(data)), counts)):

@@ -86,8 +86,9 @@ def candidate_groups(sets: DataFrame, leaf: int = LEAF, trees: int = TREES) -> t
     large nodes branch on, and those of the last level are clusters as well.
     Clusters of ``HUB_TREES`` trees are dealt into groups that each hold the
     hub and ``leaf / 2`` others, which links most of their sets.  The clusters
-    ``(node, member)`` of all trees are returned too; ``groups_of_the_rest``
-    completes them, so sets that meet in any cluster are fully compared.
+    of all trees are returned too, as ``(tree, node, member)`` with one node for all
+    sets that agree on ``LEVELS`` tokens; ``groups_of_the_rest`` completes
+    them, so sets that meet in any such node are fully compared.
     """
     sets = sets.select(F.struct("id", "copy").alias("member"), "tokens")
 
@@ -111,10 +112,14 @@ def candidate_groups(sets: DataFrame, leaf: int = LEAF, trees: int = TREES) -> t
         density = large.join(hubs, "node").groupBy("node").agg(F.avg(alike).alias("alike"), F.first("hub.member").alias("hub"))
         judged = large.join(reliable_checkpoint(density), "node")
         last = F.lit(level == LEVELS - 1)
-        cluster = reliable_checkpoint(_different(judged.where(last | (F.col("alike") >= DENSE)).drop("tokens")))
-        clusters.append(cluster.select("node", "member"))
+        dense = judged.where(last | (F.col("alike") >= DENSE))
+        agreed = F.col("node")
+        for deeper in range(level + 1, LEVELS):
+            agreed = F.xxhash64(agreed, token(deeper))
+        clusters.append(reliable_checkpoint(dense.select("tree", agreed.alias("node"), "member")))
+        cluster = reliable_checkpoint(_different(dense.where(F.col("tree") < HUB_TREES).drop("tokens")))
         part = F.pmod(F.xxhash64("member", "node"), F.ceil(F.col("n") / (leaf // 2)))
-        dealt = cluster.where(F.col("tree") < HUB_TREES).groupBy("node", part.alias("part"))
+        dealt = cluster.groupBy("node", part.alias("part"))
         found.append(reliable_checkpoint(dealt.agg(F.array_sort(F.array_union(F.collect_set("member"), F.array(F.min("hub")))).alias("members")).select("members")))
         nodes = judged.where(F.col("alike") < DENSE).select("member", "tree", F.xxhash64("node", token(level + 1)).alias("node"))
     return reduce(DataFrame.union, found).where(F.size("members") > 1).distinct(), clusters
@@ -147,7 +152,7 @@ def groups_of_the_rest(cluster: DataFrame, reach: DataFrame, leaf: int = LEAF) -
     rest = rows.where("apart").select("node", "member", one(F.col("rest")).alias("i"), every("all").alias("j"))
     full = rows.select("node", "member", every("rest").alias("i"), one(F.col("all")).alias("j"))
     met = rest.union(full).select("node", "member", F.explode("i").alias("i"), "j").select("node", "member", "i", F.explode("j").alias("j"))
-    return met.groupBy("node", "i", "j").agg(F.sort_array(F.collect_set("member")).alias("members")).select("members")
+    return met.groupBy("node", "i", "j").agg(F.sort_array(F.collect_set("member")).alias("members")).select("members").distinct()
 
 
 def similar_pairs(sets: list[np.ndarray], share: float) -> np.ndarray:
@@ -251,8 +256,9 @@ def link_similar(items: DataFrame, shingler, share: float = 0.8) -> DataFrame:
     groups, clusters = candidate_groups(sets.select("id", "copy", "tokens"))
     links = verified_links(groups, items, shingler, share)
     reach = connected_components(links.union(_repeated_ids(full, sets)))
-    if clusters:
-        rest = groups_of_the_rest(reduce(DataFrame.union, clusters), reach)
+    # The same sets meet in the clusters of many trees; what the first tree links, the others need not compare.
+    for trees in ("tree = 0", "tree = 1", "tree between 2 and 4", "tree > 4") if clusters else ():
+        rest = groups_of_the_rest(reduce(DataFrame.union, clusters).where(trees), reach)
         more = verified_links(rest, items, shingler, share)
         reach = connected_components(reach.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     of_set = sets.join(reach, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))

@@ -19,6 +19,7 @@ from trifold.llm import arrays
 TRAINING_ROWS = 3_000  # labelled documents that the driver trains on, half of each label where there are enough
 WINDOW, STEP = 32, 24  # words
 HIDDEN = 8
+WORD = r"[^\x20\x09-\x0D]"  # what every text with a word has
 BATCH = 128
 BITS = 20  # of the tables of word and character leanings
 RUNS = (4, 6)  # bytes of the character runs
@@ -211,12 +212,12 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model
     """Train on at most ``rows`` labelled documents that are not held out; null when one label is missing.
 
     The sample takes up to half of ``rows`` of each label, in the order of a
-    hash of the id.  Rows with a null id, label or text do not teach.
+    hash of the id.  Rows with a null id or label and texts without a word do not teach.
     """
     usable = labels.where("toxic in (0, 1) and doc_id is not null").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     parts = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2) for label in (0, 1)]
     sample = F.broadcast(parts[0].union(parts[1]))  # at most ``rows`` ids
-    found = docs.select("doc_id", "text").join(sample, "doc_id").where(F.trim("text") != "").orderBy("doc_id", "text").toArrow()
+    found = docs.select("doc_id", "text").join(sample, "doc_id").where(F.col("text").rlike(WORD)).orderBy("doc_id", "text").toArrow()
     marks = found.column("toxic").to_numpy()
     if len(set(marks.tolist())) < 2:
         return None
