@@ -86,7 +86,7 @@ def candidate_groups(sets: DataFrame, leaf: int = LEAF, trees: int = TREES) -> t
     large nodes branch on, and those of the last level are clusters as well.
     Clusters of ``HUB_TREES`` trees are dealt into groups that each hold the
     hub and ``leaf / 2`` others, which links most of their sets.  The clusters
-    of all trees are returned too, as ``(tree, node, member)`` with one node for all
+    of all trees are returned too, as ``(node, member)`` with one node for all
     sets that agree on ``LEVELS`` tokens; ``groups_of_the_rest`` completes
     them, so sets that meet in any such node are fully compared.
     """
@@ -116,7 +116,7 @@ def candidate_groups(sets: DataFrame, leaf: int = LEAF, trees: int = TREES) -> t
         agreed = F.col("node")
         for deeper in range(level + 1, LEVELS):
             agreed = F.xxhash64(agreed, token(deeper))
-        clusters.append(reliable_checkpoint(dense.select("tree", agreed.alias("node"), "member")))
+        clusters.append(reliable_checkpoint(dense.select(agreed.alias("node"), "member")))
         cluster = reliable_checkpoint(_different(dense.where(F.col("tree") < HUB_TREES).drop("tokens")))
         part = F.pmod(F.xxhash64("member", "node"), F.ceil(F.col("n") / (leaf // 2)))
         dealt = cluster.groupBy("node", part.alias("part"))
@@ -256,9 +256,8 @@ def link_similar(items: DataFrame, shingler, share: float = 0.8) -> DataFrame:
     groups, clusters = candidate_groups(sets.select("id", "copy", "tokens"))
     links = verified_links(groups, items, shingler, share)
     reach = connected_components(links.union(_repeated_ids(full, sets)))
-    # The same sets meet in the clusters of many trees; what the first tree links, the others need not compare.
-    for trees in ("tree = 0", "tree = 1", "tree between 2 and 4", "tree > 4") if clusters else ():
-        rest = groups_of_the_rest(reduce(DataFrame.union, clusters).where(trees), reach)
+    if clusters:
+        rest = groups_of_the_rest(reduce(DataFrame.union, clusters), reach)
         more = verified_links(rest, items, shingler, share)
         reach = connected_components(reach.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     of_set = sets.join(reach, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
