@@ -72,10 +72,15 @@ class Node:
             self.label = " ".join([tag, *(k for k in kinds if not _DIGIT.search(k))])
 
 
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+DEEPEST = 150  # levels of a tree; elements further down become siblings there, in page order
+
+
 def parse(page: str) -> Node:
     """The element tree of a page; missing end tags are supplied, stray ones ignored."""
     root = Node("html")
     stack, at = [root], 0
+    below: list[str] = []  # open elements beyond the deepest level
     while (m := _TAG.search(page, at)) is not None:
         if m.start() > at:
             stack[-1].kids.append(page[at : m.start()])
@@ -88,6 +93,11 @@ def parse(page: str) -> Node:
             stack[-1].kids.append("\n")
         if tag not in BLOCKS or tag in ("html", "body") and (closing or len(stack) > 1):
             continue
+        if closing and tag in below:
+            while below.pop() != tag:
+                pass
+            stack[-1].kids.append(Node("div"))  # ends the block
+            continue
         if closing:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag == tag:
@@ -106,8 +116,10 @@ def parse(page: str) -> Node:
         if tag in RAW and not attributes.endswith("/"):
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
-        elif tag not in VOID:
+        elif tag not in VOID and len(stack) < DEEPEST:
             stack.append(node)
+        elif tag not in VOID:
+            below.append(tag)
     stack[-1].kids.append(page[at:])
     return root
 
@@ -252,27 +264,37 @@ def content_path(template: dict) -> list[str]:
 def main_text(root: Node, path: list[str], constant: frozenset[str] = frozenset()) -> str:
     """Blocks below the nodes at the end of ``path``, or of the whole page if it has none there, one a line.
 
-    Texts whose keys are ``constant`` belong to the template and are left out.
+    Texts whose keys are ``constant`` belong to the template and are left out,
+    but for headings above text of the page's own.  A page without any text of
+    its own is a copy of others, and keeps all.
     """
     nodes, place = [root], "/" + "/".join(path)
     for label in path[1:]:
         nodes = [k for n in nodes for k in n.kids if not isinstance(k, str) and k.label == label]
     if not nodes:
         nodes, place = [root], f"/{root.label}"
-    blocks: list[str] = []
+    blocks: list[tuple[str, bool, bool]] = []  # text, whether it is the page's own, whether it is a heading
 
     def walk(node: Node, place: str, top: bool):
         for part in pieces(node):
             if isinstance(part, str):
                 text = " ".join(entities.unescape(part).split())
-                if text and not (constant and text_key(place, part) in constant):
-                    blocks.append(text)
+                if text:
+                    own = not constant or text_key(place, part) not in constant
+                    blocks.append((text, own, node.tag in HEADINGS))
             elif not part.chrome and not (top and part.tag == "header"):
                 walk(part, f"{place}/{part.label}", top and part.tag not in ("article", "main"))
 
     for node in nodes:
         walk(node, place, node.tag not in ("article", "main"))
-    return "\n".join(blocks)
+    if not any(own for _, own, _ in blocks):
+        return "\n".join(text for text, _, _ in blocks)
+    kept, wanted = [], False
+    for text, own, heading in reversed(blocks):
+        if own or heading and wanted:
+            kept.append(text)
+        wanted = own or heading and wanted
+    return "\n".join(reversed(kept))
 
 
 HELD_HOSTS = 2_000  # templates that a task holds before it hands them on
