@@ -44,3 +44,12 @@ def test_late_rows_over_many_ranges(spark, monkeypatch):
             want += copies[c]
         newest = records[c] if newest is None else max(newest, records[c])
     assert late_rows(df).collect()[0]["late_rows"] == want
+
+
+def test_linked_anchors_totals_and_order_of_a_hand_made_graph(spark):
+    edges = spark.createDataFrame([("10", "9"), ("9", "a"), ("10", "é"), ("a", "é")], "lo string, hi string")
+    assert sorted(map(tuple, linked_anchor_pairs(edges).collect())) == [("10", "9"), ("9", "a")]  # é has no larger neighbour
+    counts = spark.createDataFrame([("é", 1), ("9", 2**31 - 1), ("10", 0), ("a", 1)], "id string, triangles long")
+    assert total_of_counts(counts).first().total == 2**31 + 1
+    assert total_of_counts(counts.limit(0)).first().total == 0
+    assert [r.id for r in order_by_vertex(counts).collect()] == ["10", "9", "a", "é"]
