@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import key
 from trifold.operators import totals
+from trifold.operators.edges import linked_anchor_pairs
 from trifold.operators.quality import late_rows
+from trifold.operators.totals import order_by_vertex, total_of_counts
 
 
 def test_running_total_over_many_ranges(spark, monkeypatch):
