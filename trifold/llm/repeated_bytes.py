@@ -194,6 +194,16 @@ def _windows(items: DataFrame, known, length: int) -> DataFrame:
     return items.select("id", "copy", "text").mapInArrow(cut, "id long, copy long, start long, print binary")
 
 
+def _sifted(rows: DataFrame, known, key: str, inside: bool = True) -> DataFrame:
+    """The ``rows`` whose integer column ``key`` passes the sieve ``known``, or the others."""
+
+    def sift(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(passes(known.value, batch.column(key).to_numpy()) == inside))
+
+    return rows.mapInArrow(sift, rows.schema)
+
+
 def repeated_spans(items: DataFrame, length: int = LENGTH) -> DataFrame:
     """``(id, copy, start, end)``: bytes of ``items (id, copy, text)`` that repeat an earlier place; spans may overlap."""
 
@@ -238,9 +248,10 @@ def repeated_spans(items: DataFrame, length: int = LENGTH) -> DataFrame:
 
     by_key = pieces.select("key", "first.*", "piece").repartition("key").sortWithinPartitions("key")
     between = by_key.mapInArrow(compare, "id long, copy long, start long, end long")
-    copies = cuts.select("id", "copy", "start", "end", "print").join(
-        distinct.where("n > 1").select("print", "first"), "print"
-    )
+    mark = F.xxhash64("print").alias("mark")
+    several = distinct.where("n > 1")
+    copies = _sifted(cuts.select("id", "copy", "start", "end", "print", mark), sieve(several.select(mark)), "mark")
+    copies = copies.drop("mark").join(several.select("print", "first"), "print")
     repeats = between.union(copies.where(place != F.col("first")).select("id", "copy", "start", "end"))
     if many:
         windows = reliable_checkpoint(_windows(items, sieve(crowded), length))
@@ -266,6 +277,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"), F.xxhash64("text").alias("copy"), F.coalesce("text", F.lit("")).alias("text"), "doc_id"
     )
     spans = repeated_spans(items, length).groupBy("id", "copy").agg(F.collect_set(F.struct("start", "end")).alias("found"))
+    spans = reliable_checkpoint(spans)
+    touched = sieve(spans.select("id"))  # the texts of other documents stay where they are
 
     def apply(batches):
         for batch in batches:
@@ -285,5 +298,6 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, spans_type), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    joined = items.join(spans, ["id", "copy"], "left").select("doc_id", "text", "found")
-    return joined.mapInArrow(apply, f"doc_id {id_type}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    joined = _sifted(items, touched, "id").join(spans, ["id", "copy"], "left").select("doc_id", "text", "found")
+    whole = _sifted(items, touched, "id", inside=False).select("doc_id", "text", F.lit(None).cast(spans.schema["found"].dataType).alias("found"))
+    return joined.union(whole).mapInArrow(apply, f"doc_id {id_type}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
