@@ -22,6 +22,7 @@ from trifold.operators import quality as Q
 from trifold.operators import totals as T
 from trifold.operators import triangles as TR
 from trifold.operators import truss as TS
+from trifold.operators.brokers import path_shares
 from trifold.operators.communities import follow_communities as _follow_communities
 from trifold.operators.cores import tightest_group as _tightest_group
 from trifold.operators.influence import pagerank
@@ -467,3 +468,8 @@ def four_account_motifs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def follow_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rings of traded follows: three accounts that followed each other in a circle within a week."""
     return _follow_rings(directed_graph(spark, tables_dir, "crawled_at"))
+
+
+def broker_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that hold the network together: the share of all shortest paths through each, estimated."""
+    return path_shares(frozen_graph(spark, tables_dir))
