@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import lines_of, raw_from_text, sorted_rows
@@ -111,3 +112,16 @@ def test_bounded_adjacency_rows_for_hubs(spark, scratch):
     adj_lines = read_text_lines(spark, latest(spark, os.path.join(scratch, "split")).path)
     counts = chain.count_from_adjacency(adj_lines, os.path.join(scratch, "counts"))
     assert sorted_rows(counts) == sorted_rows(triangle_report(raw_from_text(spark, hub)).select("id", "triangles"))
+
+
+def test_edge_lines_become_ordered_adjacency_lines(spark, scratch):
+    lines = lines_of(spark, {"a": "9 10\t9 7  \n\n7 7", "b": "10 9\r\n007 7 10 7"})
+    rows = chain.edge_lines_to_adjacency_lines(lines, os.path.join(scratch, "adj")).orderBy("file", "line_no").collect()
+    assert [r.value for r in rows] == ["007/[7]", "10/[7, 9]", "7/[9]"]
+    files = [r.file for r in rows]
+    assert [r.line_no for r in rows] == [files[:i].count(f) for i, f in enumerate(files)]
+
+    with pytest.raises(Exception, match="1 2 3"):
+        chain.edge_lines_to_adjacency_lines(lines_of(spark, {"c": "1 2 3"}), os.path.join(scratch, "odd")).collect()
+    with pytest.raises(Exception, match="cannot hold"):
+        chain.edge_lines_to_adjacency_lines(lines_of(spark, {"c": "1 2/3"}), os.path.join(scratch, "slash")).collect()

@@ -23,6 +23,7 @@ from trifold.operators import totals as T
 from trifold.operators import triangles as TR
 from trifold.operators import truss as TS
 from trifold.operators.brokers import path_shares
+from trifold.operators.campaign import widest_reach
 from trifold.operators.communities import follow_communities as _follow_communities
 from trifold.operators.cores import tightest_group as _tightest_group
 from trifold.operators.influence import pagerank
@@ -238,6 +239,12 @@ def build_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chain.build_adjacency(table(spark, tables_dir, "edge_lines"), jobs_dir(spark, "build_adjacency", tables_dir))
 
 
+def edge_lines_to_adjacency_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edge-list text as lines of adjacency files, from which later stages can start."""
+    home = jobs_dir(spark, "edge_lines_to_adjacency_lines", tables_dir)
+    return chain.edge_lines_to_adjacency_lines(table(spark, tables_dir, "edge_lines"), home)
+
+
 def text_triangle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three text jobs chained, files in between; returns the report read back."""
     lines = table(spark, tables_dir, "edge_lines")
@@ -473,3 +480,8 @@ def follow_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def broker_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts that hold the network together: the share of all shortest paths through each, estimated."""
     return path_shares(frozen_graph(spark, tables_dir))
+
+
+def campaign_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 accounts to hire for a campaign, each picked for the followers that it adds to those before it."""
+    return widest_reach(directed_graph(spark, tables_dir), 100)

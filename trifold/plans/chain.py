@@ -82,6 +82,15 @@ def build_adjacency(
     return read_published_adjacency(spark, v.path)
 
 
+def edge_lines_to_adjacency_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Edge-list lines to adjacency text in ``out_dir``, returned as the written lines ``(file, line_no, value)``.
+
+    The result has the form of the input of :func:`count_from_adjacency`, so
+    later stages can start from it.  Ids ascend by file name and line number.
+    """
+    return read_text_lines(lines.sparkSession, publish_text(_adjacency_lines(lines), out_dir).path)
+
+
 def count_from_adjacency(adjacency_lines: DataFrame, out_dir: str, resume: bool = False) -> DataFrame:
     """Adjacency lines from any number of part files to count shards in ``out_dir``.
 
