@@ -24,6 +24,7 @@ from trifold.operators import triangles as TR
 from trifold.operators import truss as TS
 from trifold.operators.brokers import path_shares
 from trifold.operators.campaign import widest_reach
+from trifold.operators.chance import triangle_surplus as _triangle_surplus
 from trifold.operators.communities import follow_communities as _follow_communities
 from trifold.operators.cores import tightest_group as _tightest_group
 from trifold.operators.influence import pagerank
@@ -485,3 +486,8 @@ def broker_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def campaign_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 accounts to hire for a campaign, each picked for the followers that it adds to those before it."""
     return widest_reach(directed_graph(spark, tables_dir), 100)
+
+
+def triangle_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles of the crawl against the number expected by chance from the accounts' numbers of links."""
+    return _triangle_surplus(frozen_graph(spark, tables_dir))
