@@ -15,7 +15,7 @@ import pytest
 
 from trifold.llm import arrays, repeated_bytes, toxicity
 from trifold.llm.decontaminate import benchmark_overlaps
-from trifold.llm.fuzzy_lines import repeated_lines, without_repeated_lines
+from trifold.llm.fuzzy_lines import line_bands, repeated_lines, without_repeated_lines
 from trifold.llm.packing import pack
 from trifold.llm.page_text import merge, outline, page_text, parse
 from trifold.llm.repeated_bytes import later_windows, without_repeats
@@ -126,6 +126,20 @@ def test_fuzzy_lines_link_changes_in_the_middle(spark):
     assert {r.doc_id: r.first_doc_id for r in found} == {1: 1, 2: 1, 3: 3, 4: 3}
 
 
+def test_equal_lines_are_hashed_once(spark):
+    rows = [(i % 3, prose(i % 3, 9)) for i in range(300)]
+    prints = line_bands(spark.createDataFrame(rows, "id long, text string").coalesce(1), 5, 11, 4)
+    assert sorted(r.id for r in prints.collect()) == [0, 1, 2]
+
+
+def test_very_many_lines_of_one_band_are_linked(spark):
+    """More lines than are compared at once share their bands and still form one group."""
+    line = prose(8, 60)
+    rows = [(i, f"{line} {i}") for i in range(700)]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.first_doc_id for r in found.collect()} == {0}
+
+
 def removed(texts: dict, length: int) -> dict:
     seen, out = set(), {}
     for i in sorted(texts):
