@@ -9,8 +9,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import raw_from_pairs, simple_graph
+from trifold.operators import triangles
 from trifold.operators.approx import approx_degree_quantiles, approx_graph_size, approx_triangle_total
 from trifold.operators.edges import distinct_edges
+from trifold.operators.metrics import triangle_participation
 from trifold.operators.triangles import triangle_total
 from trifold.operators.truss import max_truss, truss_decomposition
 from trifold.session import reliable_checkpoint
@@ -118,3 +120,13 @@ def test_per_vertex_estimates_within_bound(spark):
     est = {r["id"]: r["estimate"] for r in approx_triangles_per_vertex(edges).collect()}
     assert est.keys() == exact.keys()
     assert all(abs(est[v] - t) <= 0.2 * t + 100 for v, t in exact.items())
+
+
+def test_participation_searches_triangles_once(spark, monkeypatch):
+    searches = []
+    search = triangles.numbered_closing_sets
+    monkeypatch.setattr(triangles, "numbered_closing_sets", lambda *a: searches.append(1) or search(*a))
+    pairs = [("1", "2"), ("2", "3"), ("3", "1"), ("3", "4"), ("4", "5"), ("2", "4")]
+    row = triangle_participation(distinct_edges(raw_from_pairs(spark, pairs))).first()
+    assert tuple(row) == (5, 6, 4, 5, 0.8)
+    assert len(searches) == 1
