@@ -9,7 +9,9 @@ from trifold import jobs
 from trifold.operators.edges import distinct_edges
 from trifold.operators.triangles import (
     closing_sets,
+    common_forward_neighbors,
     degree_oriented_lists,
+    list_probes,
     number_graph,
     triangle_list,
     triangles_by_min_vertex,
@@ -54,3 +56,21 @@ def test_long_lists_are_searched_in_blocks(spark):
     assert sizes[0] <= 12 and sizes[1] == 16 and sizes[2] == 780
     counts = {r["id"]: r["triangles"] for r in triangles_per_vertex(edges).collect()}
     assert counts == {str(v): 39 * 38 // 2 for v in range(40)}
+
+
+def test_a_neighbour_is_only_asked_for_those_ranked_after_it(spark):
+    # In a full graph, each triangle is then looked up exactly once.
+    pairs = "\n".join(f"{a} {b}" for a in range(20) for b in range(a))
+    probes = list_probes(number_graph(distinct_edges(raw_from_text(spark, pairs))))
+    assert probes.selectExpr("sum(size(out_u))").first()[0] == 20 * 19 * 18 // 6
+    assert dict(probes.dtypes)["out_u"] == "array<int>"
+
+
+def test_counts_of_edges_get_their_ids_last(spark):
+    edges = reliable_checkpoint(distinct_edges(raw_from_text(spark, "a b\nb c\na c\nc d")))
+    for of_edges, rows in (
+        (common_forward_neighbors, {("a", "b", 1), ("a", "c", 0), ("b", "c", 0)}),
+    ):
+        found = of_edges(edges)
+        assert {tuple(r) for r in found.collect()} == rows
+        assert "struct<lo:string" not in plan_of(found)
