@@ -11,6 +11,7 @@ from trifold.operators.triangles import (
     closing_sets,
     common_forward_neighbors,
     degree_oriented_lists,
+    edge_triangle_support,
     list_probes,
     number_graph,
     triangle_list,
@@ -69,6 +70,7 @@ def test_a_neighbour_is_only_asked_for_those_ranked_after_it(spark):
 def test_counts_of_edges_get_their_ids_last(spark):
     edges = reliable_checkpoint(distinct_edges(raw_from_text(spark, "a b\nb c\na c\nc d")))
     for of_edges, rows in (
+        (edge_triangle_support, {("a", "b", 1), ("a", "c", 1), ("b", "c", 1), ("c", "d", 0)}),
         (common_forward_neighbors, {("a", "b", 1), ("a", "c", 0), ("b", "c", 0)}),
     ):
         found = of_edges(edges)
