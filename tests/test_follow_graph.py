@@ -176,6 +176,19 @@ def test_pairs_within_hops_of_a_path(spark):
         assert r.pairs == pytest.approx(sum(21 - d for d in range(1, r.hop + 1)), rel=0.1)
 
 
+def test_pairs_within_hops_are_exact_with_a_source_for_every_vertex(spark):
+    star = distinct_edges(raw_from_pairs(spark, [("hub", f"v{i}") for i in range(500)] + [("x", "y")]))
+    assert [(r.hop, r.pairs) for r in pairs_within_hops(star).collect()] == [(1, 501), (2, pytest.approx(comb(501, 2) + 1, abs=1e-3))]
+
+
+def test_few_sources_tell_the_hops_of_unequal_groups(spark):
+    rings = [(f"{n}-{i}", f"{n}-{(i + 1) % n}") for n in (41, 21) for i in range(n)]
+    got = pairs_within_hops(distinct_edges(raw_from_pairs(spark, rings)), sources=50).collect()
+    assert [r.hop for r in got] == list(range(1, 21))
+    for r in got:
+        assert r.pairs == pytest.approx(41 * r.hop + 21 * min(r.hop, 10), rel=0.1)
+
+
 def test_planted_communities_are_found(spark):
     draw = random.Random(8)
     pairs = [(f"{g}-{i}", f"{g}-{j}") for g in range(4) for i in range(15) for j in range(i) if draw.random() < 0.6]
