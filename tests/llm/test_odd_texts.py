@@ -13,6 +13,12 @@ from trifold.llm.packing import WordEncoder
 from trifold.llm.section_tokens import byte_encoder, encode, section_token_counts
 
 
+def test_texts_encoded_together_have_the_ids_of_each():
+    encoder = WordEncoder(os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json")
+    texts = ["One, two.", "", "ONE two,\nthree.", " . ,", "One, two.", "e\u0301. \u0130."]
+    assert encoder.encode_all(texts) == [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
 def test_packed_ids_are_those_of_the_tokenizer():
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     encoder = WordEncoder(path)
